@@ -35,7 +35,8 @@ def clean_boxscores(spark: SparkSession, data_dir: str, out: str | None = None,
     good, bad = bx.validated(ld.raw_boxscores(spark, data_dir))
     bx.write_by_season(good, out)
     bx.write_by_season(bad, quarantine)
-    return spark.read.parquet(out).select(*bx.CLEAN_COLUMNS)
+    back = spark.read.parquet(out).withColumn("season", F.col("season").cast("long"))
+    return back.select(*bx.CLEAN_COLUMNS)
 
 
 def played_games(spark: SparkSession, data_dir: str) -> DataFrame:

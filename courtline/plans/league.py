@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtline.operators import league as lg
 from courtline.plans import loading as ld
@@ -21,7 +22,8 @@ def clean_games(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     """Current version of every game, written partitioned by season and read back."""
     out = out or output_path(spark, "current_games")
     write_by_season(ld.games_current(spark, data_dir), out)
-    return spark.read.parquet(out).select(*GAME_COLUMNS)
+    back = spark.read.parquet(out).withColumn("season", F.col("season").cast("long"))
+    return back.select(*GAME_COLUMNS)
 
 
 def ingest_game_logs(spark: SparkSession, data_dir: str) -> DataFrame:

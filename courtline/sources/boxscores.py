@@ -67,9 +67,14 @@ def played_rows(players: DataFrame) -> DataFrame:
     return players.where(~is_dnp("minutes"))
 
 
+# Counts that can never be negative. PIR is a rating and plus-minus a difference,
+# so both may legitimately be below zero.
+NON_NEGATIVE = [c for c in COUNT_COLUMNS if c != "pir"]
+
+
 def invalid_reason():
     """Why a row is impossible, or null. A null count never makes a row invalid."""
-    negative = F.greatest(*[F.coalesce(F.col(c) < 0, F.lit(False)) for c in COUNT_COLUMNS])
+    negative = F.greatest(*[F.coalesce(F.col(c) < 0, F.lit(False)) for c in NON_NEGATIVE])
     return (
         F.when(negative, F.lit("negative count"))
         .when(F.coalesce(F.col("fgm2") > F.col("fga2"), F.lit(False)), F.lit("fgm2 > fga2"))
