@@ -204,9 +204,12 @@ def qq_table(spark: SparkSession, data_dir: str) -> DataFrame:
            .when(F.col("i") == n, F.lit(0.5 ** (1 / n)))
            .otherwise((F.col("i") - 0.3175) / (n + 0.365)))
     q = idx.withColumn("theoretical", normal_quantile(pos))
+    # The reference line is two numbers: one aggregate row read back and added as literals.
     line = q.agg(F.regr_slope("residual", "theoretical").alias("slope"),
-                 F.regr_intercept("residual", "theoretical").alias("intercept"))
-    return q.crossJoin(F.broadcast(line)).select("i", "residual", "theoretical", "slope", "intercept")
+                 F.regr_intercept("residual", "theoretical").alias("intercept")).first()
+    return q.select("i", "residual", "theoretical",
+                    F.lit(line["slope"]).cast("double").alias("slope"),
+                    F.lit(line["intercept"]).cast("double").alias("intercept"))
 
 
 def _raw_linear(prep: Prepared):
@@ -292,8 +295,11 @@ def prediction_sensitivity(spark: SparkSession, data_dir: str, draws: int = 500,
     prep = Prepared(spark, data_dir)
     b0, b, _ = _raw_linear(prep)
     m, sd = _profiles(prep)
-    prof = spark.createDataFrame([(c,) for c in OFFSETS], "offset double")
-    draws_df = prof.crossJoin(spark.range(draws).withColumnRenamed("id", "draw"))
+    # One generated row per (profile, draw): the profile is the id's block of `draws` rows.
+    offsets = F.array(*[F.lit(float(c)) for c in OFFSETS])
+    draws_df = spark.range(len(OFFSETS) * draws).select(
+        F.element_at(offsets, (F.col("id") / draws).cast("int") + 1).alias("offset"),
+        (F.col("id") % draws).alias("draw"))
     pred = F.lit(float(b0))
     for j in range(len(FEATURES)):
         xj = F.lit(float(m[j])) + F.col("offset") * F.lit(float(sd[j])) + F.lit(float(noise * sd[j])) * F.randn(seed + j)
