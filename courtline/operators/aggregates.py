@@ -243,3 +243,24 @@ def informative_columns(played: DataFrame, columns=None) -> DataFrame:
     )
     return stacked.where(F.col("v.varies")).select("season", "player_id", F.col("v.column_name").alias("column_name"))
 
+
+
+def home_away_splits(played_metrics: DataFrame) -> DataFrame:
+    """Per player-season: games, mean points and Game Score, and true shooting at home and away.
+
+    True shooting of a side is the ratio of that side's sums, pts / (2 * (FGA + 0.44 * FTA)),
+    null without attempts. Rows with an unknown side count for neither.
+    """
+    def side(flag: bool, name: str):
+        on = F.col("is_home") == F.lit(flag)
+        pts = F.sum(F.when(on, m.zero("pts")))
+        attempts = F.sum(F.when(on, m.fga() + F.lit(0.44) * m.zero("fta")))
+        return [
+            F.count_if(on).alias(f"{name}_games"),
+            F.avg(F.when(on, F.col("pts"))).alias(f"{name}_pts"),
+            F.avg(F.when(on, F.col("game_score"))).alias(f"{name}_game_score"),
+            m.ratio(pts, F.lit(2.0) * attempts).alias(f"{name}_ts_pct"),
+        ]
+
+    return played_metrics.groupBy("season", "player_id").agg(*side(True, "home"), *side(False, "away")).withColumn(
+        "game_score_gap", F.col("home_game_score") - F.col("away_game_score"))

@@ -287,3 +287,8 @@ def games_of_player(spark: SparkSession, data_dir: str, text: str = DEFAULT_SEAR
 
 def club_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return _club_labels(ld.raw_boxscores(spark, data_dir), read_table(spark, data_dir, "clubs"))
+
+
+def home_away_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home and away games, scoring, Game Score and true shooting of every player-season."""
+    return agg.home_away_splits(s.with_game_metrics(ld.played_box(spark, data_dir)))
