@@ -15,6 +15,7 @@ from courtline.models import frame as fr
 from courtline.models import linear as lin
 from courtline.models.neighbors import knn_predict as _knn
 from courtline.plans import loading as ld
+from courtline.sources.tables import shared_dir
 
 FEATURES = fr.FEATURES
 KEY = fr.KEY
@@ -54,7 +55,11 @@ class Prepared:
     """The split frame with its training scaling parameters and standardized view."""
 
     def __init__(self, spark: SparkSession, data_dir: str, test_size: int = 7):
-        self.frame = split_frame(spark, data_dir, test_size)
+        # Model jobs make several passes over the frame (scaling, fold moments,
+        # scoring). It is checkpointed once in the shared folder, so later passes
+        # and recovered tasks read it instead of re-running the cleaning windows.
+        shared_dir(spark)
+        self.frame = split_frame(spark, data_dir, test_size).checkpoint(eager=True)
         self.params = fr.scaling(_train(self.frame))
         self.std = fr.standardized(self.frame, self.params)
 
