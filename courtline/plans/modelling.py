@@ -77,8 +77,8 @@ def _linear_fit(prep: Prepared):
     return lin.solve_ols(mo)
 
 
-def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    prep = Prepared(spark, data_dir)
+def fit_linear(spark: SparkSession, data_dir: str, prep: Prepared | None = None) -> DataFrame:
+    prep = prep or Prepared(spark, data_dir)
     b0, b = _linear_fit(prep)
     return _linear_output(prep, b0, b, {}).select(*KEY, "split", "y", "prediction")
 
@@ -88,8 +88,8 @@ def _folded_moments(prep: Prepared, kmax: int = 5) -> dict:
     return lin.moments_by(folds, FEATURES, group="fold")
 
 
-def fit_ridge_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    prep = Prepared(spark, data_dir)
+def fit_ridge_cv(spark: SparkSession, data_dir: str, prep: Prepared | None = None) -> DataFrame:
+    prep = prep or Prepared(spark, data_dir)
     folds = _folded_moments(prep)
     alphas = lin.log_grid(1e-3, 1e3, 20)
     alpha = lin.cv_pick(folds, lin.solve_ridge, alphas, lin.r2_score, True, prefer=lambda a: a)
@@ -97,8 +97,8 @@ def fit_ridge_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _linear_output(prep, b0, b, {"alpha": alpha}).select(*KEY, "split", "alpha", "prediction")
 
 
-def fit_lasso_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    prep = Prepared(spark, data_dir)
+def fit_lasso_cv(spark: SparkSession, data_dir: str, prep: Prepared | None = None) -> DataFrame:
+    prep = prep or Prepared(spark, data_dir)
     folds = _folded_moments(prep)
     alphas = lin.log_grid(1e-3, 10, 20)
     alpha = lin.cv_pick(folds, lambda mo, a: lin.solve_elastic_net(mo, a, 1.0), alphas, lin.mse_score, False,
@@ -107,8 +107,8 @@ def fit_lasso_cv(spark: SparkSession, data_dir: str) -> DataFrame:
     return _linear_output(prep, b0, b, {"alpha": alpha}).select(*KEY, "split", "alpha", "prediction")
 
 
-def fit_elastic_net_cv(spark: SparkSession, data_dir: str) -> DataFrame:
-    prep = Prepared(spark, data_dir)
+def fit_elastic_net_cv(spark: SparkSession, data_dir: str, prep: Prepared | None = None) -> DataFrame:
+    prep = prep or Prepared(spark, data_dir)
     folds = _folded_moments(prep)
     grid = [(a, r) for a in lin.log_grid(1e-3, 10, 10) for r in (0.1, 0.3, 0.5, 0.7, 0.9)]
     alpha, rho = lin.cv_pick(folds, lambda mo, ar: lin.solve_elastic_net(mo, ar[0], ar[1]), grid, lin.mse_score,
@@ -118,16 +118,15 @@ def fit_elastic_net_cv(spark: SparkSession, data_dir: str) -> DataFrame:
         *KEY, "split", "alpha", "rho", "prediction")
 
 
-def knn_predict(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    prep = Prepared(spark, data_dir)
+def knn_predict(spark: SparkSession, data_dir: str, k: int = 5, prep: Prepared | None = None) -> DataFrame:
+    prep = prep or Prepared(spark, data_dir)
     return _knn(prep.std, FEATURES, k)
 
 
-def _with_y(spark, data_dir, preds: DataFrame) -> DataFrame:
+def _with_y(prep: Prepared, preds: DataFrame) -> DataFrame:
     if "y" in preds.columns:
         return preds
-    y = split_frame(spark, data_dir).select(*KEY, "y")
-    return preds.join(y, KEY)
+    return preds.join(prep.frame.select(*KEY, "y"), KEY)
 
 
 MODEL_JOBS = {
@@ -156,10 +155,12 @@ def metrics_of(preds: DataFrame) -> DataFrame:
 
 
 def regression_metrics(spark: SparkSession, data_dir: str, models=None) -> DataFrame:
+    """Train and test RMSE, MAE and R^2 of each model family, all fitted on one prepared frame."""
     models = models or list(MODEL_JOBS)
+    prep = Prepared(spark, data_dir)
     parts = []
     for name in models:
-        preds = _with_y(spark, data_dir, MODEL_JOBS[name](spark, data_dir))
+        preds = _with_y(prep, MODEL_JOBS[name](spark, data_dir, prep=prep))
         parts.append(preds.select(F.lit(name).alias("model"), "split", "y", "prediction"))
     allp = parts[0]
     for p in parts[1:]:
