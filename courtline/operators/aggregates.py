@@ -8,7 +8,7 @@ groups) and then per team-season.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtline.functions import metrics as m
@@ -264,3 +264,51 @@ def home_away_splits(played_metrics: DataFrame) -> DataFrame:
 
     return played_metrics.groupBy("season", "player_id").agg(*side(True, "home"), *side(False, "away")).withColumn(
         "game_score_gap", F.col("home_game_score") - F.col("away_game_score"))
+
+
+def player_usage_rates(clean: DataFrame) -> DataFrame:
+    """Share of its side's plays each player-season uses, and the minutes-adjusted usage rate.
+
+    A play is a field-goal attempt, 0.44 of a free-throw attempt, or a turnover;
+    the side's plays include its team row (team turnovers). Per player-season,
+    over games played (DNP excluded):
+
+    * ``usage_share``: the player's plays over the sides' plays, a ratio of sums;
+    * ``mean_game_share``: the mean per-game share, games whose side made no play skipped;
+    * ``usage_pct``: 100 * plays * (side minutes / 5) / (minutes * side plays), summed over
+      games with readable minutes only, null without minutes.
+
+    Side totals are window sums over (game_id, team) on the clean rows, which
+    are already partitioned by game: one scan, no join and no extra exchange;
+    only the final per-player-season aggregation shuffles.
+    """
+    def plays() -> Column:
+        return m.fga() + F.lit(0.44) * m.zero("fta") + m.zero("tov")
+
+    side = Window.partitionBy("game_id", "team")
+    minutes = m.minutes_decimal("minutes")
+    games = (
+        clean.select("season", "player_id", "game_id", "team", "minutes", plays().alias("plays"),
+                     minutes.alias("_min"))
+        .withColumn("side_plays", F.sum("plays").over(side))
+        .withColumn("team_minutes", F.sum(F.coalesce(F.col("_min"), F.lit(0.0))).over(side))
+        .where((F.col("player_id") != F.lit("TEAM")) & ~m.is_dnp("minutes"))
+    )
+    timed = F.col("_min").isNotNull()
+    sums = games.groupBy("season", "player_id").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.sum("plays").alias("plays"),
+        F.sum("side_plays").alias("side_plays"),
+        F.avg(m.ratio(F.col("plays"), F.col("side_plays"))).alias("mean_game_share"),
+        F.sum(F.when(timed, F.col("plays"))).alias("_t_plays"),
+        F.sum(F.when(timed, F.col("side_plays"))).alias("_t_side_plays"),
+        F.sum(F.when(timed, F.col("team_minutes"))).alias("_t_side_min"),
+        F.sum("_min").alias("_t_min"),
+    )
+    return sums.select(
+        "season", "player_id", "games", "plays", "side_plays",
+        m.ratio(F.col("plays"), F.col("side_plays")).alias("usage_share"),
+        "mean_game_share",
+        m.ratio(F.lit(100.0) * F.col("_t_plays") * F.col("_t_side_min"),
+                F.lit(5.0) * F.col("_t_min") * F.col("_t_side_plays")).alias("usage_pct"),
+    )

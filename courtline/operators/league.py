@@ -143,6 +143,36 @@ def standings_margins(results: DataFrame) -> DataFrame:
     return counted.select("season", "team", F.inline(bands))
 
 
+def head_to_head(results: DataFrame) -> DataFrame:
+    """Season series of every pair of clubs that met: games, wins, draws, points and margin.
+
+    A pair is named in code order (``team_a`` < ``team_b``), so both fixtures of a
+    pairing land in one group whichever side was at home. One aggregation with a
+    map-side partial step; a pair holds at most a few games per season.
+    """
+    a = F.least("home_team", "away_team")
+    b = F.greatest("home_team", "away_team")
+    a_home = F.col("home_team") == F.col("team_a")
+    a_pts = F.when(a_home, F.col("home_pts")).otherwise(F.col("away_pts"))
+    b_pts = F.when(a_home, F.col("away_pts")).otherwise(F.col("home_pts"))
+    paired = results.select(
+        "league_id", "season", a.alias("team_a"), b.alias("team_b"), "home_team", "winner", "home_pts", "away_pts",
+    ).select("league_id", "season", "team_a", "team_b", a_home.alias("a_home"), "winner",
+             a_pts.alias("a_pts"), b_pts.alias("b_pts"))
+    return (
+        paired.groupBy("league_id", "season", "team_a", "team_b").agg(
+            F.count(F.lit(1)).alias("games"),
+            F.count_if(F.col("a_home")).alias("a_home_games"),
+            F.count_if(F.col("winner") == F.col("team_a")).alias("a_wins"),
+            F.count_if(F.col("winner") == F.col("team_b")).alias("b_wins"),
+            F.count_if(F.col("winner").isNull()).alias("draws"),
+            F.sum("a_pts").cast("long").alias("a_points"),
+            F.sum("b_pts").cast("long").alias("b_points"),
+        )
+        .withColumn("a_margin", F.col("a_points") - F.col("b_points"))
+    )
+
+
 def period_states(periods: DataFrame, games: DataFrame) -> DataFrame:
     """Per side of a game with periods 1-4 on both sides: cumulative state after periods 1-3 and result."""
     one = latest_delivery(periods.repartition("game_id"), ["game_id", "team", "period"])

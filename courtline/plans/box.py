@@ -292,3 +292,8 @@ def club_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def home_away_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home and away games, scoring, Game Score and true shooting of every player-season."""
     return agg.home_away_splits(s.with_game_metrics(ld.played_box(spark, data_dir)))
+
+
+def player_usage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the side's plays (FGA + 0.44 FTA + TOV) each player-season uses, and its usage rate."""
+    return agg.player_usage_rates(ld.clean_box(spark, data_dir))

@@ -55,6 +55,11 @@ def standings_ahead_behind(spark: SparkSession, data_dir: str) -> DataFrame:
                                      read_table(spark, data_dir, "games"))
 
 
+def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of clubs' season series from the game results."""
+    return lg.head_to_head(ld.results(spark, data_dir))
+
+
 def team_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     standings = lg.league_standings(ld.results(spark, data_dir), ALL_ROUNDS)
     return lg.team_overview(team_season_stats(spark, data_dir), standings)

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from courtline.operators.league import league_standings, standings_margins, standings_streaks
+from courtline.operators.league import head_to_head, league_standings, standings_margins, standings_streaks
 from courtline.plans import league
 
 RESULT_SCHEMA = ("game_id long, season long, round_no long, league_id long, game_ts timestamp, "
@@ -91,3 +91,26 @@ def test_each_game_yields_one_result(spark, sf_small):
     assert res.count() == res.select("game_id").distinct().count()
     assert res.where("winner is not null and winner != home_team and winner != away_team").count() == 0
     assert res.where("margin != home_pts - away_pts").count() == 0
+
+
+def test_head_to_head_brute_force(spark):
+    rows = _built_results(seed=5, rounds=12)
+    got = {(r["team_a"], r["team_b"]): r for r in head_to_head(spark.createDataFrame(rows, RESULT_SCHEMA)).collect()}
+    want = {}
+    for _, _, _, _, _, h, a, hp, ap, *_ in rows:
+        ta, tb = sorted((h, a))
+        pa, pb = (hp, ap) if h == ta else (ap, hp)
+        w = want.setdefault((ta, tb), [0, 0, 0, 0, 0, 0, 0])
+        w[0] += 1
+        w[1] += h == ta
+        w[2] += pa > pb
+        w[3] += pb > pa
+        w[4] += pa == pb
+        w[5] += pa
+        w[6] += pb
+    assert set(got) == set(want)
+    for pair, w in want.items():
+        r = got[pair]
+        assert [r["games"], r["a_home_games"], r["a_wins"], r["b_wins"], r["draws"],
+                r["a_points"], r["b_points"]] == w
+        assert r["a_margin"] == w[5] - w[6]
