@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import random
 import os
 import tempfile
 
@@ -157,3 +158,45 @@ def test_ksg_mutual_information_of_gaussians():
     y = rho * x + math.sqrt(1 - rho ** 2) * rng.normal(size=n)
     assert abs(ksg(x, y, 3) - (-0.5 * math.log(1 - rho ** 2))) < 0.05
     assert ksg(x, rng.normal(size=n), 3) < 0.03
+
+
+def _knn_brute(rows, k_max=5):
+    """Per-row nearest training rows by the plain definition, one series at a time."""
+    out = {}
+    series = {}
+    for r in rows:
+        series.setdefault((r[0], r[1]), []).append(r)
+    for key, rs in series.items():
+        rs = sorted(rs, key=lambda r: r[3])
+        train = [r for r in rs if r[4] == "train"]
+        k = min(k_max, len(train) - 1)
+        for r in rs:
+            if k < 1:
+                out[(key, r[2])] = None
+                continue
+            dist = sorted(((math.dist(r[6:], t[6:]), t[3], t[5]) for t in train), key=lambda z: (z[0], z[1]))[:k]
+            zeros = [y for d, _, y in dist if d == 0]
+            out[(key, r[2])] = (sum(zeros) / len(zeros) if zeros
+                                else sum(y / d for d, _, y in dist) / sum(1 / d for d, _, _ in dist))
+    return out
+
+
+@pytest.mark.parametrize("batch_rows", [10_000, 3])
+def test_knn_matches_brute_force_with_ties_and_repeats(spark, batch_rows):
+    from courtline.models.neighbors import knn_predict
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch_rows))
+    rng = random.Random(7)
+    rows = []
+    for pid, n in (("P1", 14), ("P2", 2), ("P3", 6)):
+        for g in range(n):
+            f = [float(rng.randint(0, 3)), float(rng.randint(0, 2))]
+            rows.append((2024, pid, 100 * len(rows) + g, g, "test" if g >= n - 2 else "train", rng.uniform(0, 20), *f))
+    rows.append((2024, "P1", 99999, 99, "test", 5.0, *rows[0][6:]))
+    schema = "season long, player_id string, game_id long, pos long, split string, y double, f1 double, f2 double"
+    got = {((r["season"], r["player_id"]), r["game_id"]): r["prediction"]
+           for r in knn_predict(spark.createDataFrame(rows, schema), ["f1", "f2"], 5).collect()}
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = _knn_brute(rows)
+    assert set(got) == set(want)
+    for key, w in want.items():
+        assert (got[key] is None) if w is None else math.isclose(got[key], w, rel_tol=1e-12), key
