@@ -1,6 +1,6 @@
 """Per-series ARIMA forecasts for every player-season at once.
 
-Each series (a player-season's points in game order) is one group of a grouped
+Each series (a player-season's points in game order) is one group of a per-group
 pandas function; a season is a few dozen games, so every group is small and
 the number of groups, not their size, grows with the data.
 
@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from courtline.operators.grouped import map_groups
+
 # Python workers need not have this package installed: its functions travel by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -198,5 +200,5 @@ def forecast_series(series: DataFrame, value: str = "pts", order=(2, 1, 2), step
                     min_games: int = 10, search: bool = False) -> DataFrame:
     """ARIMA forecasts of every player-season; ``search`` picks the order by lowest AIC."""
     x = series.select("season", "player_id", "round_no", "game_id", series[value].cast("double").alias("value"))
-    return x.groupBy("season", "player_id").applyInPandas(
-        _series_job(order, search, steps, level, min_games), FORECAST_SCHEMA)
+    return map_groups(x, ["season", "player_id"], ["round_no", "game_id"],
+                      _series_job(order, search, steps, level, min_games), FORECAST_SCHEMA)
