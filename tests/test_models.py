@@ -200,3 +200,33 @@ def test_knn_matches_brute_force_with_ties_and_repeats(spark, batch_rows):
     assert set(got) == set(want)
     for key, w in want.items():
         assert (got[key] is None) if w is None else math.isclose(got[key], w, rel_tol=1e-12), key
+
+
+def test_batched_mutual_information_equals_the_per_feature_estimate():
+    import zlib
+
+    import pandas as pd
+
+    from courtline.models import mutual_info as mi
+    rng = np.random.default_rng(4)
+    feats = [f"f{i}" for i in range(12)]
+    pdf = pd.DataFrame(rng.normal(size=(25, 13)), columns=["game_score", *feats])
+    pdf.iloc[0, 3] = np.nan
+    pdf.iloc[4, 6] = np.nan
+    pdf.iloc[2, 0] = np.nan
+    pdf["f7"] = 1.0
+    pdf["f8"] = np.round(pdf["f8"])
+    pdf.loc[pdf.index[:22], "f9"] = np.nan
+    got = mi._series_mi(feats, "game_score", 3, len(feats))((2024, "P"), pdf)
+    seed = zlib.crc32(b"2024:P")
+    y_all = pdf["game_score"].to_numpy(float)
+    want = {}
+    for j, f in enumerate(feats):
+        x_all = pdf[f].to_numpy(float)
+        ok = ~(np.isnan(x_all) | np.isnan(y_all))
+        if ok.sum() <= 3:
+            continue
+        want[f] = mi.ksg(mi._standard_jittered(x_all[ok], seed + 2 * j),
+                         mi._standard_jittered(y_all[ok], seed + 2 * j + 1), 3)
+    assert dict(zip(got["feature"], got["mi"])) == pytest.approx(want, abs=1e-12)
+    assert list(got["rank"]) == list(range(1, len(want) + 1))
