@@ -7,6 +7,7 @@ it under the session's shared work folder and return the table read back.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +29,19 @@ def clean_boxscores(spark: SparkSession, data_dir: str, out: str | None = None,
     """Validate, de-duplicate and correct the raw feed; write it partitioned by season.
 
     Invalid latest deliveries are written to the quarantine table with a reason.
-    Only the seasons present in the input are replaced at ``out``.
+    Only the seasons present in the input are replaced at ``out``. Both writes
+    read the de-duplicated rows, kept in memory and on local disk for this job,
+    so the feed is read and shuffled once; lost blocks recompute from lineage.
     """
     out = out or output_path(spark, "clean_boxscores")
     quarantine = quarantine or output_path(spark, "boxscore_quarantine")
-    good, bad = bx.validated(ld.raw_boxscores(spark, data_dir))
-    bx.write_by_season(good, out)
-    bx.write_by_season(bad, quarantine)
+    latest = bx.with_reason(ld.raw_boxscores(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        good, bad = bx.split_valid(latest)
+        bx.write_by_season(good, out)
+        bx.write_by_season(bad, quarantine)
+    finally:
+        latest.unpersist()
     back = spark.read.parquet(out).withColumn("season", F.col("season").cast("long"))
     return back.select(*bx.CLEAN_COLUMNS)
 

@@ -95,14 +95,23 @@ def standardize(latest: DataFrame) -> DataFrame:
     )
 
 
-def validated(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the latest deliveries into (clean rows, quarantined rows with a reason)."""
-    latest = clean_rows(raw).withColumn("_reason", invalid_reason())
+def with_reason(raw: DataFrame) -> DataFrame:
+    """Latest delivery per key with ``_reason``: why the row is impossible, or null."""
+    return clean_rows(raw).withColumn("_reason", invalid_reason())
+
+
+def split_valid(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split rows of ``with_reason`` into (clean rows, quarantined rows with a reason)."""
     good = standardize(latest.where(F.col("_reason").isNull()))
     bad = latest.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     return good, bad
 
 
+def validated(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split the latest deliveries into (clean rows, quarantined rows with a reason)."""
+    return split_valid(with_reason(raw))
+
+
 def write_by_season(df: DataFrame, path: str, files_per_season: int = 8,
                     spread_by: str = "game_id") -> None:
     """Write a table partitioned by season, replacing only the seasons present.

@@ -99,3 +99,19 @@ def test_duplicate_count(spark):
 def test_duplicate_count_empty(spark):
     r = duplicate_count(spark.createDataFrame([], SCHEMA)).first()
     assert (r["row_count"], r["repeated"], r["keys_repeated"]) == (0, 0, 0)
+
+
+def test_clean_job_splits_every_latest_row_once(spark, data_root, tmp_path):
+    from pyspark.sql import functions as F
+
+    from courtline.plans import box
+
+    data_dir = str(data_root / "odd")
+    raw = spark.read.parquet(f"{data_dir}/boxscores.parquet")
+    keys = raw.select("game_id", "team", "player_id").distinct().count()
+    clean = box.clean_boxscores(spark, data_dir, out=str(tmp_path / "clean"), quarantine=str(tmp_path / "bad"))
+    bad = spark.read.parquet(str(tmp_path / "bad"))
+    assert clean.count() + bad.count() == keys
+    assert clean.select("game_id", "team", "player_id").distinct().count() == clean.count()
+    assert clean.where(invalid_reason().isNotNull()).count() == 0
+    assert bad.where(F.col("reason").isNull()).count() == 0
