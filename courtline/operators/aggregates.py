@@ -312,3 +312,30 @@ def player_usage_rates(clean: DataFrame) -> DataFrame:
         m.ratio(F.lit(100.0) * F.col("_t_plays") * F.col("_t_side_min"),
                 F.lit(5.0) * F.col("_t_min") * F.col("_t_side_plays")).alias("usage_pct"),
     )
+
+
+def lineup_minutes_share(clean: DataFrame, n: int = 5) -> DataFrame:
+    """Each played player-game's share of its side's counted minutes, and its trailing mean.
+
+    Counted minutes are readable clock readings (``MM:SS``); a side's total sums
+    them over its rows. A player-game with unreadable minutes, or a side without
+    counted minutes, has a null share. ``share_mean{n}`` is the mean of the
+    non-null shares among the player's last ``n`` played games of the season in
+    (round, game) order, the current game included.
+
+    The side total is a window over (game_id, team) on rows already partitioned
+    by game; the trailing mean then needs one exchange on the player-season.
+    """
+    side = Window.partitionBy("game_id", "team")
+    minutes = m.minutes_decimal("minutes")
+    rows = (
+        clean.select("season", "round_no", "game_id", "team", "player_id", "minutes", minutes.alias("minutes_dec"))
+        .withColumn("side_minutes", F.sum("minutes_dec").over(side))
+        .where((F.col("player_id") != F.lit("TEAM")) & ~m.is_dnp("minutes"))
+        .withColumn("minutes_share", m.ratio(F.col("minutes_dec"), F.col("side_minutes")))
+    )
+    trailing = Window.partitionBy("season", "player_id").orderBy("round_no", "game_id").rowsBetween(-(n - 1), 0)
+    return rows.select(
+        "season", "player_id", "game_id", "team", "round_no", "minutes_dec", "side_minutes", "minutes_share",
+        F.avg("minutes_share").over(trailing).alias(f"share_mean{n}"),
+    )

@@ -304,3 +304,8 @@ def home_away_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 def player_usage_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of the side's plays (FGA + 0.44 FTA + TOV) each player-season uses, and its usage rate."""
     return agg.player_usage_rates(ld.clean_box(spark, data_dir))
+
+
+def lineup_minutes_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of the side's counted minutes of every played player-game, with its five-game trailing mean."""
+    return agg.lineup_minutes_share(ld.clean_box(spark, data_dir))
