@@ -156,6 +156,27 @@ def forecast(fit: dict, steps: int, level: float):
     return level_y, level_y - half, level_y + half
 
 
+def search_order(y: np.ndarray):
+    """The stable fit of lowest AIC over p 0-3, d 0-1, q 0-3, all scored on the same observations.
+
+    Falls back to ARIMA(1,0,1) when no order gives a stable fit.
+    """
+    best = None
+    score_from = 3 + 1 + 3
+    for p in range(4):
+        for d in range(2):
+            for q in range(4):
+                try:
+                    f = fit_arima(y, p, d, q, score_from)
+                except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+                    f = None
+                if f is None or f["status"] != "ok":
+                    continue
+                if best is None or f["aic"] < best["aic"]:
+                    best = f
+    return best if best is not None else fit_arima(y, 1, 0, 1)
+
+
 FORECAST_SCHEMA = ("season bigint, player_id string, p int, d int, q int, aic double, status string, "
                    "step int, forecast double, lower double, upper double")
 
@@ -167,24 +188,7 @@ def _series_job(order, search, steps, level, min_games):
         cols = ["season", "player_id", "p", "d", "q", "aic", "status", "step", "forecast", "lower", "upper"]
         if len(y) < min_games:
             return pd.DataFrame(columns=cols)
-        best = None
-        if search:
-            score_from = 3 + 1 + 3
-            for p in range(4):
-                for d in range(2):
-                    for q in range(4):
-                        try:
-                            f = fit_arima(y, p, d, q, score_from)
-                        except (np.linalg.LinAlgError, ValueError, FloatingPointError):
-                            f = None
-                        if f is None or f["status"] != "ok":
-                            continue
-                        if best is None or f["aic"] < best["aic"]:
-                            best = f
-            if best is None:
-                best = fit_arima(y, 1, 0, 1)
-        else:
-            best = fit_arima(y, *order)
+        best = search_order(y) if search else fit_arima(y, *order)
         if best is None:
             return pd.DataFrame([[season, player, order[0], order[1], order[2], None, "failed", None, None,
                                   None, None]], columns=cols)
@@ -202,3 +206,54 @@ def forecast_series(series: DataFrame, value: str = "pts", order=(2, 1, 2), step
     x = series.select("season", "player_id", "round_no", "game_id", series[value].cast("double").alias("value"))
     return map_groups(x, ["season", "player_id"], ["round_no", "game_id"],
                       _series_job(order, search, steps, level, min_games), FORECAST_SCHEMA)
+
+
+BACKTEST_SCHEMA = ("season bigint, player_id string, model string, origins int, unusable int, mae double, "
+                   "rmse double, coverage double")
+
+
+def _backtest_job(order, holdout, level, min_train):
+    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
+        season, player = key
+        y = pdf.sort_values(["round_no", "game_id"])["value"].dropna().to_numpy(float)
+        cols = ["season", "player_id", "model", "origins", "unusable", "mae", "rmse", "coverage"]
+        first = max(min_train, len(y) - holdout)
+        if first >= len(y):
+            return pd.DataFrame(columns=cols)
+        rows = []
+        for model in ("fixed", "auto"):
+            errors, inside, unusable = [], [], 0
+            for t in range(first, len(y)):
+                try:
+                    fit = search_order(y[:t]) if model == "auto" else fit_arima(y[:t], *order)
+                except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+                    fit = None
+                if fit is None or fit["status"] != "ok":
+                    unusable += 1
+                    continue
+                mean, lo, hi = forecast(fit, 1, level)
+                errors.append(y[t] - float(mean[0]))
+                inside.append(float(lo[0]) <= y[t] <= float(hi[0]))
+            err = np.asarray(errors)
+            rows.append([season, player, model, len(y) - first, unusable,
+                         float(np.abs(err).mean()) if len(err) else None,
+                         float(np.sqrt((err ** 2).mean())) if len(err) else None,
+                         float(np.mean(inside)) if inside else None])
+        return pd.DataFrame(rows, columns=cols)
+
+    return run
+
+
+def backtest_series(series: DataFrame, value: str = "pts", order=(2, 1, 2), holdout: int = 5,
+                    level: float = 0.90, min_train: int = 10) -> DataFrame:
+    """Rolling-origin one-step-ahead errors of the fixed-order and the searched ARIMA per series.
+
+    For each of a series' last ``holdout`` games (keeping at least ``min_train``
+    earlier games), both models are fitted on the games before it and forecast
+    it; the result holds MAE, RMSE and the share of games inside the ``level``
+    interval per (series, model). Origins whose fit fails or is not stationary
+    and invertible are counted as ``unusable`` and left out of the errors.
+    """
+    x = series.select("season", "player_id", "round_no", "game_id", series[value].cast("double").alias("value"))
+    return map_groups(x, ["season", "player_id"], ["round_no", "game_id"],
+                      _backtest_job(order, holdout, level, min_train), BACKTEST_SCHEMA)

@@ -230,3 +230,29 @@ def test_batched_mutual_information_equals_the_per_feature_estimate():
                          mi._standard_jittered(y_all[ok], seed + 2 * j + 1), 3)
     assert dict(zip(got["feature"], got["mi"])) == pytest.approx(want, abs=1e-12)
     assert list(got["rank"]) == list(range(1, len(want) + 1))
+
+
+def test_backtest_scores_each_origin_on_earlier_games_only(spark):
+    rng = np.random.default_rng(9)
+    long_y = np.round(10 + np.cumsum(rng.normal(0, 2, 18)))
+    rows = [(2024, "P1", r + 1, 1000 + r, int(v)) for r, v in enumerate(long_y)]
+    rows += [(2024, "P2", r + 1, 2000 + r, 5) for r in range(8)]  # too short to backtest
+    df = spark.createDataFrame(rows, "season long, player_id string, round_no long, game_id long, pts long")
+    got = {r["model"]: r for r in fc.backtest_series(df, "pts", (2, 1, 2), holdout=5, level=0.9,
+                                                     min_train=10).collect()}
+    assert set(got) == {"fixed", "auto"}
+    for model, r in got.items():
+        errs, inside, unusable = [], [], 0
+        for t in range(13, 18):
+            fit = fc.search_order(long_y[:t]) if model == "auto" else fc.fit_arima(long_y[:t], 2, 1, 2)
+            if fit is None or fit["status"] != "ok":
+                unusable += 1
+                continue
+            mean, lo, hi = fc.forecast(fit, 1, 0.9)
+            errs.append(long_y[t] - mean[0])
+            inside.append(lo[0] <= long_y[t] <= hi[0])
+        assert r["origins"] == 5 and r["unusable"] == unusable
+        if errs:
+            assert math.isclose(r["mae"], float(np.mean(np.abs(errs))), rel_tol=1e-9)
+            assert math.isclose(r["rmse"], float(np.sqrt(np.mean(np.square(errs)))), rel_tol=1e-9)
+            assert math.isclose(r["coverage"], float(np.mean(inside)), rel_tol=1e-9)
