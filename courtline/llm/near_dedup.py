@@ -18,8 +18,8 @@ words has no set and is like no other.
 
 A group with more words than a task should hold is dealt out in blocks, and each pair of
 blocks is searched in a task of its own; the links found join the groups again.
-With 32 bands of 7 coordinates, a pair at a similarity of 0.85 shares no band once in
-200,000 cases.
+With 48 bands of 7 coordinates, a pair at a similarity of 0.8 shares no band once in
+80,000 cases, one at 0.85 once in four million.
 """
 
 from __future__ import annotations
@@ -38,9 +38,9 @@ from courtline.llm.words import SPACED, mix, words_of_texts
 from courtline.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 32, 7
+BANDS, ROWS = 48, 7
 SLOT_BITS = 18
-MIN_PERCENT = 85
+MIN_PERCENT = 80
 #: Words of one group that a task holds at once.
 BLOCK_WORDS = 8_000_000
 
@@ -141,11 +141,11 @@ def _by_key(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list
         yield ids, sets
 
 
-def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _settle(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
     names = ["id", "linked"]
     a, b = [], []
     for ids, sets in _by_key(batches):
-        group = similar_groups(sets)
+        group = similar_groups(sets, min_percent)
         linked = np.flatnonzero(group != np.arange(len(ids)))
         a += [ids[i] for i in linked]
         b += [ids[i] for i in group[linked]]
@@ -164,9 +164,11 @@ def _tasks(candidates: DataFrame) -> DataFrame:
     return candidates.join(blocks, "component").select("id", F.explode(pairs).alias("key"))
 
 
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    min_percent: int = MIN_PERCENT) -> DataFrame:
     """One row per row of ``docs``: id, ``n_shingles``, ``component_id`` and ``kept``.
 
+    Two documents are linked if their sets share ``min_percent`` of all their shingles;
     ``component_id`` is the smallest id that links of similar documents reach, and the
     document with that id is kept. Ids are integers; rows that repeat an id count as one
     document. Null and empty texts are in no group.
@@ -182,7 +184,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tasks = stored(_tasks(candidates.join(classes, F.col("node") == F.col("id")).select("id", "component", "n")), "tasks")
     wanted = KeyFilter(tasks, "id")
     rows = texts.where(wanted.may_have(F.col("id"))).join(tasks, "id").repartition("key").sortWithinPartitions("key")
-    linked = connected_components(rows.mapInArrow(_settle, "id long, linked long"))
+    linked = connected_components(rows.mapInArrow(lambda batches: _settle(batches, min_percent), "id long, linked long"))
     names = classes.join(linked, F.col("id") == F.col("node"), "left").select(
         "a", "b", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
@@ -191,11 +193,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                         min_percent: int = MIN_PERCENT) -> DataFrame:
     """The rows of ``docs`` that are kept, with all their columns."""
-    return without_keys(docs, id_col, near_duplicates(docs, id_col, text_col).where("not kept").select(id_col))
+    return without_keys(docs, id_col, near_duplicates(docs, id_col, text_col, min_percent).where("not kept").select(id_col))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near duplicates."""
-    return near_duplicates(read_table(spark, data_dir, "documents"))
+    """Every document's group of near duplicates, at a similarity of 0.85."""
+    return near_duplicates(read_table(spark, data_dir, "documents"), min_percent=85)
