@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.llm.splits import in_part
 from courtline.llm.words import text_blocks
 from courtline.sources.tables import read_table
 
@@ -158,14 +159,9 @@ def drop_low_quality(docs: DataFrame, model: AttentionModel, text_col: str = "te
     return score_quality(rows, model).where(F.col("quality.score") >= threshold).select("row.*")
 
 
-def held_out(doc_id: Column) -> Column:
-    """The fifth of all documents whose labels are never learnt."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
-
-
 def corpus_quality_model(spark: SparkSession, data_dir: str) -> AttentionModel:
     """The model of the landed labels outside the held-out fifth."""
-    labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id")))
+    labels = read_table(spark, data_dir, "labels").where(~in_part(F.col("doc_id"), 0, 5))
     return fit_quality(read_table(spark, data_dir, "documents"), labels)
 
 
@@ -173,5 +169,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality score."""
     scored = score_quality(read_table(spark, data_dir, "documents"), corpus_quality_model(spark, data_dir))
     score = F.col("quality.score")
-    return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"),
+    return scored.select("doc_id", in_part(F.col("doc_id"), 0, 5).alias("held_out"), score.alias("score"),
                          (score >= THRESHOLD).cast("int").alias("predicted"), F.col("quality.passages").alias("passages"))
