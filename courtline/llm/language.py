@@ -155,7 +155,11 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     names, runs, n = (table[c].to_numpy() for c in ("lang", "run", "n"))
     langs = sorted(set(names))
     models = LanguageModels(langs, {x: (runs[names == x], n[names == x].astype(float)) for x in langs})
-    sample = rows.select("lang", "text").orderBy(F.xxhash64("text")).limit(CALIBRATION_TEXTS).toArrow()
+    # Hashes alone are sorted; then the texts up to the last one are fetched, each once.
+    hashed = rows.withColumn("hash", F.xxhash64("text"))
+    last = hashed.select("hash").distinct().orderBy("hash").limit(CALIBRATION_TEXTS).agg(F.max("hash")).first()[0]
+    sample = hashed.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min(F.struct("lang", "text")).alias("row"))
+    sample = sample.orderBy("hash").select("row.*").toArrow()
     known = np.array(sample["lang"].to_pylist(), object)
     bits = np.array([b for _, _, b, _ in models.identify(sample["text"].to_pylist())])
     for i, lang in enumerate(langs):

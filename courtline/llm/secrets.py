@@ -29,7 +29,9 @@ PATTERNS = [
 ]
 STRING = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
-MIN_RATIO = 0.7
+MIN_RATIO = 0.5
+#: Observations that the frequency of single characters counts as.
+PRIOR = 200
 
 
 def find_spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 1) -> Column:
@@ -90,9 +92,12 @@ def fit_ratios(samples: DataFrame) -> list[float]:
     if not any(counts[True]) or not any(counts[False]):
         return [0.0] * size**2
     after = {k: [sum(c[i * size : (i + 1) * size]) for i in range(size)] for k, c in counts.items()}
+    single = {k: [(sum(c[i::size]) + 0.5) / (sum(c) + 0.5 * size) for i in range(size)] for k, c in counts.items()}
 
     def likelihood(kind: bool, step: int) -> float:
-        return math.log((counts[kind][step] + 0.5) / (after[kind][step // size] + 0.5 * size))
+        """Rare pairs lean on how common the second character is."""
+        before, character = divmod(step, size)
+        return math.log((counts[kind][step] + PRIOR * single[kind][character]) / (after[kind][before] + PRIOR))
 
     return [likelihood(True, i) - likelihood(False, i) for i in range(size**2)]
 
