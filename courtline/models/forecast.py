@@ -57,6 +57,24 @@ def _stable(coefs) -> bool:
     return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
 
 
+#: Fewer residuals than this for each parameter make a fit too uncertain to use.
+RESIDUALS_PER_PARAMETER = 3
+#: Orders to fall back to; the last one, a mean with noise, fits every series.
+SIMPLER_ORDERS = [(1, 1, 1), (0, 1, 1), (0, 0, 0)]
+
+
+def fit_stable(y: np.ndarray, order: tuple[int, int, int]):
+    """The first stationary and invertible fit among ``order`` and simpler ones."""
+    for p, d, q in [order, *SIMPLER_ORDERS]:
+        try:
+            fit = fit_arima(y, p, d, q)
+        except (np.linalg.LinAlgError, ValueError, FloatingPointError):
+            continue
+        if fit is not None and fit["status"] == "ok":
+            return fit
+    return None
+
+
 def fit_arima(y: np.ndarray, p: int, d: int, q: int, score_from: int | None = None):
     """Hannan-Rissanen ARIMA(p, d, q) fit; a constant only when d = 0.
 
@@ -107,15 +125,24 @@ def fit_arima(y: np.ndarray, p: int, d: int, q: int, score_from: int | None = No
     used = e[first:]
     if len(used) < 2:
         return None
-    sigma2 = float(np.mean(used ** 2))
-    if not np.isfinite(sigma2) or sigma2 <= 0:
+    nobs, k = len(used), k_params + 1
+    if nobs < RESIDUALS_PER_PARAMETER * k_params or nobs <= k + 1:
         return None
-    nobs = len(used)
-    ll = -0.5 * nobs * (math.log(2 * math.pi * sigma2) + 1.0)
-    aic = -2 * ll + 2 * (k_params + 1)
+    likely = max(float(np.mean(used ** 2)), 1e-12)
+    if not np.isfinite(likely):
+        return None
+    # Parameters take up degrees of freedom, and small samples a larger penalty (AICc).
+    sigma2 = likely * nobs / (nobs - k_params)
+    aic = nobs * (math.log(2 * math.pi * likely) + 1.0) + 2 * k + 2 * k * (k + 1) / (nobs - k - 1)
     status = "ok" if _stable(phi) and _stable(-np.asarray(theta)) else "unstable"
     return {"p": p, "d": d, "q": q, "c": c, "phi": phi, "theta": theta, "e": e, "w": w, "y": y,
-            "sigma2": sigma2, "aic": aic, "status": status}
+            "sigma2": sigma2, "dof": nobs - k_params, "aic": aic, "status": status}
+
+
+def t_quantile(p: float, dof: float) -> float:
+    """Quantile of Student's t distribution, by its expansion around the normal one."""
+    z = NormalDist().inv_cdf(p)
+    return z + (z**3 + z) / (4 * dof) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * dof**2)
 
 
 def forecast(fit: dict, steps: int, level: float):
@@ -151,15 +178,14 @@ def forecast(fit: dict, steps: int, level: float):
         for i in range(1, min(j, len(big_phi)) + 1):
             acc += big_phi[i - 1] * psi[j - i]
         psi[j] = acc
-    z = NormalDist().inv_cdf(1 - (1 - level) / 2)
-    half = z * np.sqrt(fit["sigma2"] * np.cumsum(psi ** 2))
+    half = t_quantile(1 - (1 - level) / 2, fit["dof"]) * np.sqrt(fit["sigma2"] * np.cumsum(psi ** 2))
     return level_y, level_y - half, level_y + half
 
 
 def search_order(y: np.ndarray):
     """The stable fit of lowest AIC over p 0-3, d 0-1, q 0-3, all scored on the same observations.
 
-    Falls back to ARIMA(1,0,1) when no order gives a stable fit.
+    Falls back to simpler orders on all observations when none of these is stable.
     """
     best = None
     score_from = 3 + 1 + 3
@@ -174,7 +200,7 @@ def search_order(y: np.ndarray):
                     continue
                 if best is None or f["aic"] < best["aic"]:
                     best = f
-    return best if best is not None else fit_arima(y, 1, 0, 1)
+    return best if best is not None else fit_stable(y, (1, 0, 1))
 
 
 FORECAST_SCHEMA = ("season bigint, player_id string, p int, d int, q int, aic double, status string, "
@@ -188,7 +214,7 @@ def _series_job(order, search, steps, level, min_games):
         cols = ["season", "player_id", "p", "d", "q", "aic", "status", "step", "forecast", "lower", "upper"]
         if len(y) < min_games:
             return pd.DataFrame(columns=cols)
-        best = search_order(y) if search else fit_arima(y, *order)
+        best = search_order(y) if search else fit_stable(y, order)
         if best is None:
             return pd.DataFrame([[season, player, order[0], order[1], order[2], None, "failed", None, None,
                                   None, None]], columns=cols)
@@ -225,7 +251,7 @@ def _backtest_job(order, holdout, level, min_train):
             errors, inside, unusable = [], [], 0
             for t in range(first, len(y)):
                 try:
-                    fit = search_order(y[:t]) if model == "auto" else fit_arima(y[:t], *order)
+                    fit = search_order(y[:t]) if model == "auto" else fit_stable(y[:t], order)
                 except (np.linalg.LinAlgError, ValueError, FloatingPointError):
                     fit = None
                 if fit is None or fit["status"] != "ok":

@@ -136,13 +136,16 @@ def log_grid(lo: float, hi: float, n: int) -> list[float]:
 
 
 def cv_pick(folds: dict, fit, candidates, score, higher_is_better: bool, prefer):
-    """Mean validation score of each candidate over the folds with rows; best by ``prefer``."""
+    """Mean validation score of each candidate over the folds with rows; best by ``prefer``.
+
+    Rows without a fold (key None) are outside every fold: they are fitted, never scored.
+    """
     all_rows = total(folds)
     scored = []
     for cand in candidates:
         vals = []
         for f, held in folds.items():
-            if held.n <= 0:
+            if f is None or held.n <= 0:
                 continue
             b0, b = fit(all_rows - held, cand)
             vals.append(score(held, b0, b))

@@ -47,6 +47,29 @@ def player_kpis(played_metrics: DataFrame) -> DataFrame:
     )
 
 
+def player_careers(played_metrics: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each player's seasons in order, with age, clubs, change in form and running career totals.
+
+    Of several profiles the latest counts; where some share its time, each column takes
+    its least value. Players without a profile stay, without age and position. The windows
+    run over a player's seasons, a handful of rows.
+    """
+    seasons = played_metrics.groupBy("player_id", "season").agg(
+        F.sort_array(F.collect_set("team")).alias("clubs"), F.count(F.lit(1)).alias("games"),
+        F.avg("pts").alias("pts_mean"), F.avg("game_score").alias("gs_mean"),
+        F.coalesce(F.sum("pts"), F.lit(0)).alias("_pts"), F.sum("game_score").alias("_gs"), F.count("game_score").alias("_n"))
+    newest = Window.partitionBy("player_id").orderBy(F.col("updated_at").desc_nulls_last())
+    latest = profiles.withColumn("_rank", F.rank().over(newest)).where("_rank = 1").groupBy("player_id").agg(
+        F.min("position").alias("position"), F.min(F.year("birth_date")).alias("_born"))
+    career = Window.partitionBy("player_id").orderBy("season")
+    return seasons.join(latest, "player_id", "left").select(
+        "player_id", "season", F.row_number().over(career).cast("long").alias("season_no"), "position",
+        (F.col("season") - F.col("_born")).cast("long").alias("age"), "clubs", "games", "pts_mean", "gs_mean",
+        (F.col("gs_mean") - F.lag("gs_mean").over(career)).alias("gs_change"),
+        F.sum("games").over(career).alias("career_games"), F.sum("_pts").over(career).cast("long").alias("career_pts"),
+        F.try_divide(F.sum("_gs").over(career), F.sum("_n").over(career)).alias("career_gs_mean"))
+
+
 def recent_form(series: DataFrame, col: str = "game_score", n: int = 5) -> DataFrame:
     """Mean of the last n games against earlier games and against the whole season.
 

@@ -60,9 +60,9 @@ def team_results(results: DataFrame) -> DataFrame:
     return both.withColumn("result", F.when(diff > 0, "W").when(diff < 0, "L").otherwise("D"))
 
 
-def league_standings(results: DataFrame, round_no: int = 34) -> DataFrame:
-    """Standings of every league-season counting games up to a round."""
-    tr = team_results(results.where(F.col("round_no") <= round_no))
+def league_standings(results: DataFrame, round_no: int | None = 34) -> DataFrame:
+    """Standings of every league-season counting games up to a round, or all games."""
+    tr = team_results(results if round_no is None else results.where(F.col("round_no") <= round_no))
     won, lost = F.col("result") == "W", F.col("result") == "L"
     home = F.col("is_home")
     agg = tr.groupBy("league_id", "season", "team").agg(

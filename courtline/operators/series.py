@@ -10,8 +10,6 @@ when its input is already partitioned by the key (see ``player_rows``).
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,26 +93,18 @@ def momentum(c: str, n: int = 5, keys=None, order=None) -> Column:
     return F.col(c) - rolling_mean(c, n, keys, order)
 
 
-def ewma_horizon(span: float, tolerance: float = 1e-18) -> int:
-    """Rows after which an older value's relative weight is below ``tolerance``."""
-    d = 1.0 - 2.0 / (span + 1.0)
-    return max(1, math.ceil(math.log(tolerance) / math.log(d)))
-
-
 def ewma(c: str, span: float, pos: str = "game_num", keys=None, order=None,
          horizon: int | None = None) -> Column:
     """Adjusted exponentially weighted mean with decay d = 1 - 2/(span+1).
 
     Value at game t: sum(d^i * x[t-i]) / sum(d^i) over earlier-or-current games
     with non-null x. Null games leave both sums but still age older values,
-    because the weights use the distance in rows. Weights older than the horizon
-    are below 1e-18 of the newest one and are left out, so each row folds a
-    bounded array and long series neither overflow nor grow quadratic work.
+    because the weights use the distance in rows. All earlier games count, however
+    long a run of nulls is; for very long series ``horizon`` limits the rows looked at.
     ``pos`` is the row's position in the series (see ``game_number``).
     """
     d = 1.0 - 2.0 / (span + 1.0)
-    horizon = horizon or ewma_horizon(span)
-    frame = trailing(horizon, keys, order)
+    frame = trailing(horizon, keys, order) if horizon else to_date(keys, order)
     items = F.collect_list(F.struct(F.col(pos).alias("p"), F.col(c).cast("double").alias("x"))).over(frame)
     return _ewma_fold(items, d)
 

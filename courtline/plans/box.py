@@ -29,7 +29,7 @@ def clean_boxscores(spark: SparkSession, data_dir: str, out: str | None = None,
     """Validate, de-duplicate and correct the raw feed; write it partitioned by season.
 
     Invalid latest deliveries are written to the quarantine table with a reason.
-    Only the seasons present in the input are replaced at ``out``. Both writes
+    The seasons present in the input are replaced in both tables, and only those. Both writes
     read the de-duplicated rows, kept in memory and on local disk for this job,
     so the feed is read and shuffled once; lost blocks recompute from lineage.
     """
@@ -38,12 +38,12 @@ def clean_boxscores(spark: SparkSession, data_dir: str, out: str | None = None,
     latest = bx.with_reason(ld.raw_boxscores(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         good, bad = bx.split_valid(latest)
-        bx.write_by_season(good, out)
-        bx.write_by_season(bad, quarantine)
+        seasons = [r["season"] for r in latest.select("season").distinct().collect()]
+        bx.write_by_season(good, out, seasons)
+        bx.write_by_season(bad, quarantine, seasons)
     finally:
         latest.unpersist()
-    back = spark.read.parquet(out).withColumn("season", F.col("season").cast("long"))
-    return back.select(*bx.CLEAN_COLUMNS)
+    return spark.read.schema(good.schema).parquet(out).select(*bx.CLEAN_COLUMNS)
 
 
 def played_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,6 +200,11 @@ def player_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.player_kpis(s.with_game_metrics(ld.played_box(spark, data_dir)))
 
 
+def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+    played = s.with_game_metrics(ld.played_box(spark, data_dir))
+    return agg.player_careers(played, read_table(spark, data_dir, "players"))
+
+
 def recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.recent_form(s.with_game_metrics(ld.played_box(spark, data_dir)))
 

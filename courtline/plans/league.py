@@ -12,8 +12,6 @@ from courtline.sources.boxscores import write_by_season
 from courtline.sources.game_logs import ingest_game_logs as _ingest_game_logs
 from courtline.sources.tables import output_path, read_table
 
-ALL_ROUNDS = 1_000_000
-
 GAME_COLUMNS = ["game_id", "league_id", "season", "round_no", "game_ts", "home_team", "away_team",
                 "venue", "attendance", "status", "updated_at"]
 
@@ -61,11 +59,11 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    standings = lg.league_standings(ld.results(spark, data_dir), ALL_ROUNDS)
+    standings = lg.league_standings(ld.results(spark, data_dir), round_no=None)
     return lg.team_overview(team_season_stats(spark, data_dir), standings)
 
 
 def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    standings = lg.league_standings(ld.results(spark, data_dir), ALL_ROUNDS)
+    standings = lg.league_standings(ld.results(spark, data_dir), round_no=None)
     labels = lg.club_labels(ld.raw_boxscores(spark, data_dir), read_table(spark, data_dir, "clubs"))
     return lg.report_labels(standings, labels)

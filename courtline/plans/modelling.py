@@ -6,6 +6,8 @@ rows of the time split; predictions cover every frame row.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -66,6 +68,11 @@ class Prepared:
     def train_std(self) -> DataFrame:
         return _train(self.std)
 
+    @cached_property
+    def fold_moments(self) -> dict:
+        """Moments of each of five folds; one aggregation serves all linear fits and their penalties."""
+        return lin.moments_by(fr.contiguous_folds(self.train_std(), 5), FEATURES, group="fold")
+
 
 def _linear_output(prep: Prepared, b0: float, b: np.ndarray, extra: dict) -> DataFrame:
     return prep.std.select(*KEY, "split", "y", *[F.lit(v).alias(k) for k, v in extra.items()],
@@ -73,69 +80,60 @@ def _linear_output(prep: Prepared, b0: float, b: np.ndarray, extra: dict) -> Dat
 
 
 def _linear_fit(prep: Prepared):
-    mo = lin.total(lin.moments_by(prep.train_std(), FEATURES))
-    return lin.solve_ols(mo)
-
-
-def fit_linear(spark: SparkSession, data_dir: str, prep: Prepared | None = None) -> DataFrame:
-    prep = prep or Prepared(spark, data_dir)
-    b0, b = _linear_fit(prep)
-    return _linear_output(prep, b0, b, {}).select(*KEY, "split", "y", "prediction")
+    return lin.solve_ols(lin.total(prep.fold_moments))
 
 
-def _folded_moments(prep: Prepared, kmax: int = 5) -> dict:
-    folds = fr.contiguous_folds(prep.train_std(), kmax).where(F.col("fold").isNotNull())
-    return lin.moments_by(folds, FEATURES, group="fold")
+def _linear(prep: Prepared) -> DataFrame:
+    return _linear_output(prep, *_linear_fit(prep), {})
 
 
-def fit_ridge_cv(spark: SparkSession, data_dir: str, prep: Prepared | None = None) -> DataFrame:
-    prep = prep or Prepared(spark, data_dir)
-    folds = _folded_moments(prep)
+def _ridge(prep: Prepared) -> DataFrame:
     alphas = lin.log_grid(1e-3, 1e3, 20)
-    alpha = lin.cv_pick(folds, lin.solve_ridge, alphas, lin.r2_score, True, prefer=lambda a: a)
-    b0, b = lin.solve_ridge(lin.total(lin.moments_by(prep.train_std(), FEATURES)), alpha)
-    return _linear_output(prep, b0, b, {"alpha": alpha}).select(*KEY, "split", "alpha", "prediction")
+    alpha = lin.cv_pick(prep.fold_moments, lin.solve_ridge, alphas, lin.r2_score, True, prefer=lambda a: a)
+    return _linear_output(prep, *lin.solve_ridge(lin.total(prep.fold_moments), alpha), {"alpha": alpha})
 
 
-def fit_lasso_cv(spark: SparkSession, data_dir: str, prep: Prepared | None = None) -> DataFrame:
-    prep = prep or Prepared(spark, data_dir)
-    folds = _folded_moments(prep)
+def _lasso(prep: Prepared) -> DataFrame:
     alphas = lin.log_grid(1e-3, 10, 20)
-    alpha = lin.cv_pick(folds, lambda mo, a: lin.solve_elastic_net(mo, a, 1.0), alphas, lin.mse_score, False,
+    alpha = lin.cv_pick(prep.fold_moments, lambda mo, a: lin.solve_elastic_net(mo, a, 1.0), alphas, lin.mse_score, False,
                         prefer=lambda a: -a)
-    b0, b = lin.solve_elastic_net(lin.total(lin.moments_by(prep.train_std(), FEATURES)), alpha, 1.0)
-    return _linear_output(prep, b0, b, {"alpha": alpha}).select(*KEY, "split", "alpha", "prediction")
+    return _linear_output(prep, *lin.solve_elastic_net(lin.total(prep.fold_moments), alpha, 1.0), {"alpha": alpha})
 
 
-def fit_elastic_net_cv(spark: SparkSession, data_dir: str, prep: Prepared | None = None) -> DataFrame:
-    prep = prep or Prepared(spark, data_dir)
-    folds = _folded_moments(prep)
+def _elastic_net(prep: Prepared) -> DataFrame:
     grid = [(a, r) for a in lin.log_grid(1e-3, 10, 10) for r in (0.1, 0.3, 0.5, 0.7, 0.9)]
-    alpha, rho = lin.cv_pick(folds, lambda mo, ar: lin.solve_elastic_net(mo, ar[0], ar[1]), grid, lin.mse_score,
+    alpha, rho = lin.cv_pick(prep.fold_moments, lambda mo, ar: lin.solve_elastic_net(mo, ar[0], ar[1]), grid, lin.mse_score,
                              False, prefer=lambda ar: (-ar[0], -ar[1]))
-    b0, b = lin.solve_elastic_net(lin.total(lin.moments_by(prep.train_std(), FEATURES)), alpha, rho)
-    return _linear_output(prep, b0, b, {"alpha": alpha, "rho": rho}).select(
-        *KEY, "split", "alpha", "rho", "prediction")
+    fit = lin.solve_elastic_net(lin.total(prep.fold_moments), alpha, rho)
+    return _linear_output(prep, *fit, {"alpha": alpha, "rho": rho})
 
 
-def knn_predict(spark: SparkSession, data_dir: str, k: int = 5, prep: Prepared | None = None) -> DataFrame:
-    prep = prep or Prepared(spark, data_dir)
-    return _knn(prep.std, FEATURES, k)
+def fit_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _linear(Prepared(spark, data_dir)).select(*KEY, "split", "y", "prediction")
+
+
+def fit_ridge_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ridge(Prepared(spark, data_dir)).select(*KEY, "split", "alpha", "prediction")
 
 
-def _with_y(prep: Prepared, preds: DataFrame) -> DataFrame:
-    if "y" in preds.columns:
-        return preds
-    return preds.join(prep.frame.select(*KEY, "y"), KEY)
+def fit_lasso_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _lasso(Prepared(spark, data_dir)).select(*KEY, "split", "alpha", "prediction")
 
 
-MODEL_JOBS = {
-    "linear": fit_linear,
-    "ridge": fit_ridge_cv,
-    "lasso": fit_lasso_cv,
-    "elastic_net": fit_elastic_net_cv,
-    "knn": knn_predict,
-}
+def fit_elastic_net_cv(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _elastic_net(Prepared(spark, data_dir)).select(*KEY, "split", "alpha", "rho", "prediction")
+
+
+def knn_predict(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    return _knn(Prepared(spark, data_dir).std, FEATURES, k)
+
+
+def _neighbours(prep: Prepared) -> DataFrame:
+    return _knn(prep.std, FEATURES, 5).join(prep.frame.select(*KEY, "y"), KEY)
+
+
+#: Each gives (.., split, y, prediction) for the rows of one prepared frame.
+MODEL_JOBS = {"linear": _linear, "ridge": _ridge, "lasso": _lasso, "elastic_net": _elastic_net, "knn": _neighbours}
 
 
 def metrics_of(preds: DataFrame) -> DataFrame:
@@ -160,7 +158,7 @@ def regression_metrics(spark: SparkSession, data_dir: str, models=None) -> DataF
     prep = Prepared(spark, data_dir)
     parts = []
     for name in models:
-        preds = _with_y(prep, MODEL_JOBS[name](spark, data_dir, prep=prep))
+        preds = MODEL_JOBS[name](prep)
         parts.append(preds.select(F.lit(name).alias("model"), "split", "y", "prediction"))
     allp = parts[0]
     for p in parts[1:]:
@@ -282,21 +280,30 @@ def _profiles(prep: Prepared):
     return m, sd
 
 
-def sigma_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+def sigma_scenarios(spark: SparkSession, data_dir: str, prep: Prepared | None = None) -> DataFrame:
     """Predictions of the five mean-plus-c-std profiles (scored from p aggregates)."""
-    prep = Prepared(spark, data_dir)
+    prep = prep or Prepared(spark, data_dir)
     b0, b, _ = _raw_linear(prep)
     m, sd = _profiles(prep)
     rows = [(c, float(b0 + b @ (m + c * sd))) for c in OFFSETS]
     return spark.createDataFrame(rows, "offset double, prediction double")
 
 
+def _noise(seed: int, feature: int):
+    """A standard normal value for each (offset, draw), by the Box-Muller transform of two hashes."""
+    def uniform(part: int):
+        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(feature), F.lit(part), "offset", "draw"), 11)
+        return (bits + 0.5) / F.lit(float(1 << 53))
+
+    return F.sqrt(-2 * F.log(uniform(0))) * F.cos(2 * F.pi() * uniform(1))
+
+
 def prediction_sensitivity(spark: SparkSession, data_dir: str, draws: int = 500, noise: float = 0.05,
                            seed: int = 42) -> DataFrame:
     """2.5th and 97.5th percentiles of the prediction under small normal feature noise.
 
-    Draws are generated by Spark (``randn`` with a fixed seed per draw row) and
-    scored as a column expression; nothing is refitted.
+    A draw's noise comes from hashes of the seed, the profile, the draw and the feature,
+    so it is independent among them and the same for any number of partitions.
     """
     prep = Prepared(spark, data_dir)
     b0, b, _ = _raw_linear(prep)
@@ -308,12 +315,12 @@ def prediction_sensitivity(spark: SparkSession, data_dir: str, draws: int = 500,
         (F.col("id") % draws).alias("draw"))
     pred = F.lit(float(b0))
     for j in range(len(FEATURES)):
-        xj = F.lit(float(m[j])) + F.col("offset") * F.lit(float(sd[j])) + F.lit(float(noise * sd[j])) * F.randn(seed + j)
+        xj = F.lit(float(m[j])) + F.col("offset") * F.lit(float(sd[j])) + F.lit(float(noise * sd[j])) * _noise(seed, j)
         pred = pred + F.lit(float(b[j])) * xj
     scored = draws_df.withColumn("p", pred)
     return scored.groupBy("offset").agg(
         F.percentile("p", 0.025).alias("low"), F.percentile("p", 0.975).alias("high")
-    ).join(sigma_scenarios(spark, data_dir), "offset").select("offset", "prediction", "low", "high")
+    ).join(sigma_scenarios(spark, data_dir, prep), "offset").select("offset", "prediction", "low", "high")
 
 
 DEFAULT_WHAT_IF = [

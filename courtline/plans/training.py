@@ -68,6 +68,17 @@ def fit_boosted(spark: SparkSession, data_dir: str, early_stopping: bool = True)
     return _predict(shallow, prep.frame, "boosted").unionByName(_predict(deep, prep.frame, "boosted_deep"))
 
 
+def fit_boosted_deep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees of depth 4 that stop growing when the held-out last part of each series gains nothing."""
+    prep = Prepared(spark, data_dir)
+    flagged = _validation_flag(prep)
+    model = ml.fit_boosted(flagged, FEATURES, depth=4, validation_col="is_val")
+    held = flagged.where("is_val").select(*KEY, F.lit(True).alias("held_out"))
+    return model.transform(prep.frame).join(held, KEY, "left").select(
+        *KEY, "split", F.coalesce("held_out", F.lit(False)).alias("held_out"), "y",
+        F.lit(model.stages[-1].getNumTrees).cast("long").alias("trees"), "prediction")
+
+
 def fit_kernel(spark: SparkSession, data_dir: str, c: float = 10.0, components: int = 200) -> DataFrame:
     """RBF-kernel regression (random Fourier features, Huber loss) on standardized features."""
     prep = Prepared(spark, data_dir)
@@ -84,7 +95,7 @@ def fit_stack(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
     """Out-of-fold predictions of ridge, a forest (50 trees, depth 5) and boosting (50, depth 3)
     feed a ridge meta-model (10 alphas, chosen by CV); the bases are refitted on all training rows."""
     prep = Prepared(spark, data_dir)
-    train = fr.contiguous_folds(_train(prep.std), folds).where(F.col("fold").isNotNull())
+    train = fr.contiguous_folds(_train(prep.std), folds)
     moments = lin.moments_by(train, FEATURES, group="fold")
     alphas = lin.log_grid(1e-3, 1e3, 20)
     alpha = lin.cv_pick(moments, lin.solve_ridge, alphas, lin.r2_score, True, prefer=lambda a: a)
@@ -106,7 +117,7 @@ def fit_stack(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
 
     oof = None
     for f in range(folds):
-        fitted = bases(train.where(F.col("fold") != f))
+        fitted = bases(train.where(~F.col("fold").eqNullSafe(F.lit(f))))
         part = base_predictions(train.where(F.col("fold") == f), fitted)
         oof = part if oof is None else oof.unionByName(part)
     meta_cols = ["p_ridge", "p_forest", "p_boosted"]
@@ -128,11 +139,11 @@ def learning_curve(spark: SparkSession, data_dir: str, folds: int = 3,
     curve come from one aggregation of moments keyed by (fold, fraction).
     """
     prep = Prepared(spark, data_dir)
-    x = fr.contiguous_folds(_train(prep.std), folds).where(F.col("fold").isNotNull())
+    x = fr.contiguous_folds(_train(prep.std), folds)
     rows = []
     fold_moments = lin.moments_by(x, FEATURES, group="fold")
     for f in range(folds):
-        outside = x.where(F.col("fold") != f)
+        outside = x.where(~F.col("fold").eqNullSafe(F.lit(f)))
         rank = F.row_number().over(
             Window.partitionBy("season", "player_id").orderBy("pos"))
         size = F.count(F.lit(1)).over(Window.partitionBy("season", "player_id"))
@@ -231,8 +242,8 @@ def train_select_model(spark: SparkSession, data_dir: str, out: str | None = Non
     preds = []
     fitted = {}
     train_std = prep.train_std()
-    mo_total = lin.total(lin.moments_by(train_std, kept))
-    folds = lin.moments_by(fr.contiguous_folds(train_std, 5).where(F.col("fold").isNotNull()), kept, group="fold")
+    folds = lin.moments_by(fr.contiguous_folds(train_std, 5), kept, group="fold")
+    mo_total = lin.total(folds)
     linear_fits = {
         "linear": lin.solve_ols(mo_total),
         "ridge": lin.solve_ridge(mo_total, lin.cv_pick(folds, lin.solve_ridge, lin.log_grid(1e-3, 1e3, 20),

@@ -14,7 +14,7 @@ that one exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.metrics import COUNT_COLUMNS, is_dnp, minutes_decimal
@@ -107,24 +107,19 @@ def split_valid(latest: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def validated(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the latest deliveries into (clean rows, quarantined rows with a reason)."""
-    return split_valid(with_reason(raw))
+def write_by_season(df: DataFrame, path: str, seasons: list | None = None) -> None:
+    """Write a table partitioned by season, replacing the given seasons, or those with rows.
 
-
-def write_by_season(df: DataFrame, path: str, files_per_season: int = 8,
-                    spread_by: str = "game_id") -> None:
-    """Write a table partitioned by season, replacing only the seasons present.
-
-    Rows are clustered on (season, a hash bucket of ``spread_by``) before the
-    write: each season is written by ``files_per_season`` tasks, so one big
-    season never lands in a single task, and no task writes into every season.
+    A season of ``seasons`` without rows is replaced by nothing, so rows that have left it
+    do not stay behind. The rebalance hint sizes write tasks by bytes: a large season
+    spreads over many tasks, and small ones do not leave many small files.
     """
-    bucket = F.pmod(F.xxhash64(spread_by), F.lit(files_per_season))
-    (
-        df.repartition(F.col("season"), bucket)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("season")
-        .parquet(path)
-    )
+    seen = Observation()
+    rows = df.hint("rebalance", "season").observe(
+        seen, F.collect_set("season").alias("seasons"), F.count_if(F.col("season").isNull()).alias("without"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("season").parquet(path)
+    if seasons is not None:
+        filled = {*seen.get["seasons"], *([None] if seen.get["without"] else [])}
+        for season in set(seasons) - filled:
+            part = "__HIVE_DEFAULT_PARTITION__" if season is None else season
+            df.drop("season").limit(0).write.mode("overwrite").parquet(f"{path}/season={part}")

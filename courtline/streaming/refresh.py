@@ -16,22 +16,28 @@ micro-batch, in ``foreachBatch``:
 The current form table is, per player-season, the rows of the newest version
 that touched it (``current_form``): an upsert by player-season. No watermark is
 used, since a watermark would drop late corrections; the state that grows is
-the delivery log itself, which is ordinary Parquet partitioned by season and
-can be compacted offline.
+the delivery log itself, which is ordinary Parquet partitioned by season and a hash
+of the player, and can be compacted offline.
 """
 
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from courtline.operators import series as s
 from courtline.sources.boxscores import TEAM_ROW_ID, latest_delivery
 
 SERIES = ["season", "player_id"]
+#: Parts of a season in the delivery log, by a hash of the player.
+BUCKETS = 16
+FORM_SCHEMA = ("season long, player_id string, game_id long, team string, round_no long, game_num long, "
+               "game_score double, gs_mean5 double, version long")
 FORM_COLUMNS = ["season", "player_id", "game_id", "team", "round_no", "game_num", "game_score", "gs_mean5"]
 
 
@@ -54,14 +60,23 @@ class FormRefresher:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        bucket = F.pmod(F.xxhash64("player_id"), F.lit(BUCKETS)).cast("int")
+        rows = batch.withColumn("bucket", bucket)
         log_dir = os.path.join(self.log_path, f"batch={batch_id}")
-        batch.write.mode("overwrite").partitionBy("season").parquet(log_dir)
-        touched = spark.read.parquet(log_dir).select(*SERIES).distinct()
-        seasons = [r["season"] for r in touched.select("season").distinct().collect()]
-        log = spark.read.parquet(self.log_path).drop("batch").where(F.col("season").isin(seasons))
-        affected = log.join(touched, SERIES, "left_semi")
-        form = form_of(affected)
-        form.write.mode("overwrite").parquet(os.path.join(self.form_path, f"version={batch_id}"))
+        rows.write.mode("overwrite").partitionBy("season", "bucket").parquet(log_dir)
+        logged = StructType([*rows.schema.fields, StructField("batch", LongType())])
+        log = spark.read.schema(logged).parquet(self.log_path)
+        touched = log.where(F.col("batch") == batch_id).select(*SERIES, "bucket").distinct()
+        parts = touched.select("season", "bucket").distinct().collect()
+        if not parts:  # a batch without rows changes nothing
+            return
+        buckets: dict = {}
+        for r in parts:
+            buckets.setdefault(r["season"], []).append(r["bucket"])
+        # Whole folders are pruned: only the touched buckets of the touched seasons are read.
+        wanted = reduce(or_, [F.col("season").eqNullSafe(F.lit(s)) & F.col("bucket").isin(b) for s, b in buckets.items()])
+        affected = log.where(wanted).join(touched.select(*SERIES), SERIES, "left_semi").drop("batch", "bucket")
+        form_of(affected).write.mode("overwrite").parquet(os.path.join(self.form_path, f"version={batch_id}"))
 
 
 def refresh_form(spark: SparkSession, landing: str, schema: StructType, log_path: str, form_path: str,
@@ -82,7 +97,7 @@ def refresh_form(spark: SparkSession, landing: str, schema: StructType, log_path
 
 def current_form(spark: SparkSession, form_path: str) -> DataFrame:
     """The newest version of every player-season's form rows."""
-    versions = spark.read.parquet(form_path)
+    versions = spark.read.schema(FORM_SCHEMA).parquet(form_path)
     newest = versions.groupBy(*SERIES).agg(F.max("version").alias("version"))
     return versions.join(newest, [*SERIES, "version"], "left_semi").select(*FORM_COLUMNS)
 

@@ -244,7 +244,7 @@ def test_backtest_scores_each_origin_on_earlier_games_only(spark):
     for model, r in got.items():
         errs, inside, unusable = [], [], 0
         for t in range(13, 18):
-            fit = fc.search_order(long_y[:t]) if model == "auto" else fc.fit_arima(long_y[:t], 2, 1, 2)
+            fit = fc.search_order(long_y[:t]) if model == "auto" else fc.fit_stable(long_y[:t], (2, 1, 2))
             if fit is None or fit["status"] != "ok":
                 unusable += 1
                 continue
@@ -256,3 +256,41 @@ def test_backtest_scores_each_origin_on_earlier_games_only(spark):
             assert math.isclose(r["mae"], float(np.mean(np.abs(errs))), rel_tol=1e-9)
             assert math.isclose(r["rmse"], float(np.sqrt(np.mean(np.square(errs)))), rel_tol=1e-9)
             assert math.isclose(r["coverage"], float(np.mean(inside)), rel_tol=1e-9)
+
+
+def test_rows_without_a_fold_are_fitted_but_not_scored():
+    """A series too short for folds still counts in every fit."""
+    from courtline.models.linear import Moments, cv_pick
+
+    def moments(n):
+        return Moments(n, np.zeros(1), 0.0, np.eye(1), np.zeros(1), float(n))
+
+    fitted, scored = [], []
+    cv_pick({0: moments(5), 1: moments(7), None: moments(2)}, lambda mo, a: (fitted.append(mo.n), np.zeros(1)), [1.0],
+            lambda held, b0, b: scored.append(held.n) or 1.0, False, prefer=lambda a: a)
+    assert fitted == [9, 7] and scored == [5, 7]
+
+
+def test_every_series_gets_a_stable_forecast():
+    from courtline.models.forecast import fit_stable, search_order
+
+    rng = np.random.default_rng(0)
+    for y in [np.full(10, 4.0), np.arange(10.0), *(rng.poisson(9, n).astype(float) for n in (10, 12, 25, 60) for _ in range(10))]:
+        for fit in (fit_stable(y, (2, 1, 2)), search_order(y)):
+            mean, low, high = fc.forecast(fit, 5, 0.9)
+            assert fit["status"] == "ok" and np.all(np.isfinite(mean)) and np.all(low <= high) and np.abs(mean).max() < 1000
+
+
+def test_player_careers(spark):
+    from courtline.operators.aggregates import player_careers
+
+    played = spark.createDataFrame([("p", 2023, "B", 10, 8.0), ("p", 2023, "A", None, None), ("p", 2025, "A", 4, 2.0), ("q", 2025, "A", 1, None)],
+                                   "player_id string, season long, team string, pts long, game_score double")
+    profiles = spark.createDataFrame([("p", "F", "2000-05-01", 2), ("p", "C", None, 2), ("p", "A", "1990-01-01", 1)],
+                                     "player_id string, position string, birth_date string, updated_at int")
+    profiles = profiles.withColumn("birth_date", profiles["birth_date"].cast("date"))
+    rows = {(r.player_id, r.season): r for r in player_careers(played, profiles).collect()}
+    last = rows["p", 2025]
+    assert (last.season_no, last.position, last.age, last.gs_change, last.career_games, last.career_pts, last.career_gs_mean) == (
+        2, "C", 25, -6.0, 3, 14, 5.0)
+    assert rows["p", 2023].clubs == ["A", "B"] and rows["p", 2023].gs_change is None and rows["q", 2025].age is None

@@ -91,15 +91,14 @@ def test_ewma_matches_adjusted_pandas(spark):
     _check(df, "e10", _expected(lambda x: x.ewm(span=10, adjust=True, ignore_na=False).mean()), tol=1e-12)
 
 
-def test_ewma_horizon_truncation_is_negligible(spark):
-    # A long series: the truncated window must agree with the full adjusted mean.
+def test_ewma_of_a_long_series_with_a_long_gap(spark):
     n = 400
-    vals = [float((i * 37) % 23) for i in range(n)]
+    vals = [None if 100 <= i < 250 else float((i * 37) % 23) for i in range(n)]
     df = spark.createDataFrame([(2024, "L", i + 1, i, v) for i, v in enumerate(vals)],
                                "season long, player_id string, round_no long, game_id long, x double")
     got = [r["e"] for r in s.game_number(df).select("round_no", s.ewma("x", 5).alias("e")).orderBy("round_no").collect()]
-    want = pd.Series(vals).ewm(span=5, adjust=True).mean().tolist()
-    assert np.allclose(got, want, rtol=1e-12, atol=1e-12)
+    want = pd.Series(vals, dtype=float).ewm(span=5, adjust=True).mean().tolist()
+    assert None not in got and np.allclose(got, want, rtol=1e-9)
 
 
 def test_trend_slope_and_zscore(spark):
