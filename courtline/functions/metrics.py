@@ -103,12 +103,3 @@ def game_score_simple() -> Column:
 
 def impact_score() -> Column:
     return F.lit(0.5) * zero("pts") + F.lit(0.3) * zero("ast") + F.lit(2.0) * fg_pct()
-
-
-def round_half_even(c: Column, digits: int) -> Column:
-    return F.bround(c, digits)
-
-
-def round_half_up(c: Column, digits: int) -> Column:
-    """Round halves away from zero on the decimal value of the double."""
-    return F.round(c, digits)
