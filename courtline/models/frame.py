@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtline.functions.metrics import is_dnp
 from courtline.operators import series as s
 
 FEATURES = [
@@ -39,6 +40,28 @@ def model_frame(played_series: DataFrame) -> DataFrame:
         *KEY, "pos", "y", *FEATURES)
 
 
+def next_game_features(rows: DataFrame) -> DataFrame:
+    """What ``model_frame`` would know of each player-season before its next game.
+
+    ``rows`` holds all listed games with their metrics. The club is that of the last
+    listed game, played or not; all else comes from played games. The home side is the
+    schedule's to tell and is left out.
+    """
+    x = rows.withColumn("_played", ~is_dnp("minutes"))
+    back = F.row_number().over(Window.partitionBy(*SERIES, "_played").orderBy(F.desc("round_no"), F.desc("game_id")))
+    x = x.withColumn("_back", F.when(F.col("_played"), back))
+
+    def ago(c: str, k: int):
+        return F.max(F.when(F.col("_back") == k, F.col(c))).cast("double")
+
+    return x.groupBy(*SERIES).agg(
+        F.max(F.struct("round_no", "game_id", "team"))["team"].alias("team"),
+        *[ago("game_score", k).alias(f"gs_lag{k}") for k in (1, 2, 3)],
+        *[ago("pts", k).alias(f"pts_lag{k}") for k in (1, 2, 3)],
+        ago("minutes_dec", 1).alias("min_lag1"), ago("is_starter", 1).alias("is_starter"),
+        F.avg(F.when(F.col("_played"), F.col("game_score"))).alias("gs_prior_mean"))
+
+
 def temporal_split(frame: DataFrame, test_size: int = 7) -> DataFrame:
     """The last min(test_size, max(n-3, 0)) rows of each series are 'test'."""
     n = F.count(F.lit(1)).over(Window.partitionBy(*SERIES))

@@ -211,6 +211,46 @@ def standings_ahead_behind(periods: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_feeds(games: DataFrame, clean: DataFrame, periods: DataFrame) -> DataFrame:
+    """Whether schedule, box score and period scores agree on each club of each game.
+
+    Each feed is first reduced to one row per (game_id, team); the three are then stacked and
+    aggregated, so a club missing from any of them still has its row. A sum is null
+    where a part of it is missing.
+    """
+    side = ["game_id", "team"]
+    current = current_games(games)
+    listed = current.select("game_id", F.explode(F.array("home_team", "away_team")).alias("team"), "status")
+    box = clean.groupBy(*side).agg(
+        F.when(F.count("pts") == F.count(F.lit(1)), F.sum("pts")).cast("long").alias("box_pts"))
+    latest = latest_delivery(periods.repartition("game_id"), [*side, "period"])
+    scored = latest.groupBy(*side).agg(
+        F.when(F.count_if(F.col("period").between(1, 4)) == 4, F.sum("pts")).cast("long").alias("period_pts"))
+    stacked = (listed.withColumn("_seen", F.lit(False))
+               .unionByName(box.withColumn("_seen", F.lit(True)), allowMissingColumns=True)
+               .unionByName(scored.withColumn("_seen", F.lit(True)), allowMissingColumns=True))
+    both = stacked.groupBy(*side).agg(
+        F.max("status").alias("status"), F.max("box_pts").alias("box_pts"), F.max("period_pts").alias("period_pts"),
+        F.max("_seen").alias("_seen"))
+    final = F.col("status") == "final"
+    verdict = (F.when(F.col("status").isNull(), "unlisted").when(~final & ~F.col("_seen"), "unplayed")
+               .when(~final, "unexpected").when(F.col("box_pts").isNull() | F.col("period_pts").isNull(), "incomplete")
+               .when(F.col("box_pts") != F.col("period_pts"), "differs").otherwise("ok"))
+    return both.select(*side, "status", "box_pts", "period_pts", verdict.alias("verdict"))
+
+
+def next_games(games: DataFrame, boxes: DataFrame) -> DataFrame:
+    """Each club's first scheduled game of a season that has no box score yet, seen from its side."""
+    waiting = current_games(games).where(F.col("status") == "scheduled").join(
+        boxes.select("game_id"), "game_id", "left_anti")
+    sides = F.array(
+        F.struct(F.col("home_team").alias("team"), F.col("away_team").alias("opponent"), F.lit(True).alias("is_home")),
+        F.struct(F.col("away_team").alias("team"), F.col("home_team").alias("opponent"), F.lit(False).alias("is_home")))
+    first = F.min_by(F.struct("game_id", "opponent", "is_home"), F.struct("round_no", "game_id"))
+    return waiting.select("season", "round_no", "game_id", F.inline(sides)).groupBy("season", "team").agg(
+        first.alias("_next")).select("season", "team", "_next.*")
+
+
 def team_overview(team_stats: DataFrame, standings: DataFrame) -> DataFrame:
     """Team season statistics beside the standing record; a full outer match on (season, team)."""
     left = team_stats.select("season", "team", "ppg", "rpg", "apg", "fg2_pct", "fg3_pct", "ft_pct", "pir_pg")

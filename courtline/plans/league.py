@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators import league as lg
+from courtline.operators.log_features import log_features
+from courtline.operators.ratings import team_ratings as _team_ratings
 from courtline.plans import loading as ld
 from courtline.plans.box import team_season_stats
 from courtline.sources.boxscores import write_by_season
 from courtline.sources.game_logs import ingest_game_logs as _ingest_game_logs
+from courtline.sources.game_logs import played_lines
 from courtline.sources.tables import output_path, read_table
 
 GAME_COLUMNS = ["game_id", "league_id", "season", "round_no", "game_ts", "home_team", "away_team",
@@ -58,6 +61,22 @@ def head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     return lg.head_to_head(ld.results(spark, data_dir))
 
 
+def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Opponent-adjusted strength of every club of each league-season."""
+    return _team_ratings(ld.results(spark, data_dir))
+
+
+def reconcile_game_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-check of the schedule, box-score and period-score feeds for every club of every game."""
+    return lg.reconcile_feeds(read_table(spark, data_dir, "games"), ld.clean_box(spark, data_dir),
+                              read_table(spark, data_dir, "period_scores"))
+
+
+def game_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extended feature table from exported game logs, for when the live feed is unavailable."""
+    return log_features(played_lines(read_table(spark, data_dir, "game_logs")))
+
+
 def team_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     standings = lg.league_standings(ld.results(spark, data_dir), round_no=None)
     return lg.team_overview(team_season_stats(spark, data_dir), standings)

@@ -16,8 +16,10 @@ from courtline.functions.distributions import normal_quantile
 from courtline.models import frame as fr
 from courtline.models import linear as lin
 from courtline.models.neighbors import knn_predict as _knn
+from courtline.operators.league import next_games
+from courtline.operators.series import with_game_metrics
 from courtline.plans import loading as ld
-from courtline.sources.tables import shared_dir
+from courtline.sources.tables import read_table, shared_dir
 
 FEATURES = fr.FEATURES
 KEY = fr.KEY
@@ -225,6 +227,21 @@ def _raw_linear(prep: Prepared):
     return b0, b, means
 
 
+def predict_next_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted Game Score of every squad player in each club's next scheduled game.
+
+    The linear model is the one of ``fit_linear``; only played games train it.
+    """
+    b0, b, _ = _raw_linear(Prepared(spark, data_dir))
+    upcoming = next_games(read_table(spark, data_dir, "games"), ld.raw_boxscores(spark, data_dir))
+    form = fr.next_game_features(with_game_metrics(ld.player_box(spark, data_dir)))
+    rows = form.join(upcoming, ["season", "team"]).withColumn("home", F.col("is_home").cast("double"))
+    inputs = ["home" if c == "is_home" else c for c in FEATURES]
+    return rows.dropna(subset=inputs).select(
+        "season", "player_id", "team", "game_id", "opponent", "is_home", "gs_prior_mean",
+        lin.prediction(b0, b, inputs).alias("prediction"))
+
+
 def linear_attributions(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
     prep = Prepared(spark, data_dir)
     b0, b, means = _raw_linear(prep)
@@ -243,6 +260,21 @@ def attribution_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return imp.withColumn("rank", F.row_number().over(w).cast("long"))
 
 
+def value_grid(prep: Prepared, features: list[str], points: int = 20) -> dict[str, list[float]]:
+    """Evenly spaced values from each feature's training minimum to its maximum; one if it is constant."""
+    ends = _train(prep.frame).agg(*[F.array(F.min(c), F.max(c)).alias(c) for c in features]).first()
+    grid = {}
+    for c in features:
+        lo, hi = ends[c]
+        if lo is None:
+            grid[c] = []
+        elif hi > lo:
+            grid[c] = [lo + (hi - lo) * i / (points - 1) for i in range(points - 1)] + [hi]
+        else:
+            grid[c] = [lo]
+    return grid
+
+
 def partial_dependence(spark: SparkSession, data_dir: str, feature: str = "gs_prior_mean",
                        points: int = 20) -> DataFrame:
     """Mean training prediction with one feature set to each of an even grid of values.
@@ -257,15 +289,8 @@ def partial_dependence(spark: SparkSession, data_dir: str, feature: str = "gs_pr
     b0, b, means = _raw_linear(prep)
     j = FEATURES.index(feature)
     rest = float(b0 + b @ means - b[j] * means[j])
-    stats = _train(prep.frame).agg(F.min(feature).alias("lo"), F.max(feature).alias("hi"))
-    varies = F.col("hi") > F.col("lo")
-    grid = stats.select("lo", "hi", F.explode(F.sequence(F.lit(1), F.when(varies, F.lit(points)).otherwise(F.lit(1))))
-                        .alias("point"))
-    value = (F.when(F.col("point") == 1, F.col("lo")).when(F.col("point") == points, F.col("hi"))
-             .otherwise(F.col("lo") + (F.col("hi") - F.col("lo")) * (F.col("point") - 1) / (points - 1)))
-    return grid.select(F.lit(feature).alias("feature"), F.col("point").cast("long").alias("point"),
-                       value.alias("value")).withColumn(
-        "mean_prediction", F.lit(rest) + F.lit(float(b[j])) * F.col("value"))
+    rows = [(feature, i + 1, v, rest + float(b[j]) * v) for i, v in enumerate(value_grid(prep, [feature], points)[feature])]
+    return spark.createDataFrame(rows, "feature string, point long, value double, mean_prediction double")
 
 
 OFFSETS = [-1.0, -0.5, 0.0, 0.5, 1.0]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import PipelineModel
@@ -23,7 +24,7 @@ from courtline.models import treeshap
 from courtline.models.mutual_info import top_mutual_information
 from courtline.plans import loading as ld
 from courtline.plans.box import feature_columns
-from courtline.plans.modelling import KEY, Prepared, _train, metrics_of
+from courtline.plans.modelling import KEY, Prepared, _train, metrics_of, value_grid
 from courtline.sources.tables import output_path
 
 FEATURES = fr.FEATURES
@@ -211,6 +212,36 @@ def tree_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return treeshap.explain(prep.frame, trees, weights, FEATURES, KEY)
 
 
+def tree_partial_dependence(spark: SparkSession, data_dir: str, points: int = 20,
+                            forest_grid: dict | None = None) -> DataFrame:
+    """Mean prediction of the forest and the boosted trees over all training rows, one feature at a time set to a value.
+
+    Every training row is scored once per feature and value. The copies live only inside a
+    task: means are partly aggregated before the shuffle, which carries one row per grid value.
+    """
+    prep = Prepared(spark, data_dir)
+    train = _train(prep.frame)
+    models = {"forest": ml.fit_forest(_with_folds(prep, 3), FEATURES, forest_grid)[0],
+              "boosted": ml.fit_boosted(train, FEATURES, depth=3)}
+    return partial_means(train, models, value_grid(prep, FEATURES, points))
+
+
+def partial_means(train: DataFrame, models: dict[str, PipelineModel], grid: dict[str, list[float]]) -> DataFrame:
+    """Mean prediction of each model with each feature set to each value of its grid.
+
+    The rows are few in bytes but heavy to score, so they are first spread over all tasks.
+    """
+    cells = F.array(*[F.struct(F.lit(c).alias("feature"), F.lit(i + 1).cast("long").alias("point"),
+                               F.lit(float(v)).alias("value"))
+                      for c, values in grid.items() for i, v in enumerate(values)])
+    tasks = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = train.select(*grid).repartition(tasks, F.xxhash64(*grid)).select("*", F.inline(cells)).withColumns(
+        {c: F.when(F.col("feature") == c, F.col("value")).otherwise(F.col(c)) for c in grid})
+    means = [model.transform(rows).groupBy("feature", "point", "value").agg(F.avg("prediction").alias("mean_prediction"))
+             .select(F.lit(name).alias("model"), "*") for name, model in models.items()]
+    return reduce(DataFrame.unionByName, means)
+
+
 def mutual_information(spark: SparkSession, data_dir: str, k: int = 3, top: int = 15) -> DataFrame:
     """Kraskov k-NN mutual information of each feature-table column with Game Score, per player-season.
 
