@@ -36,10 +36,13 @@ def _poly(c, x):
 
 
 def shapiro_wilk(values) -> tuple[float | None, float | None]:
-    """(W, p) for 3 <= n <= 5000 values with nonzero range, else (None, None)."""
+    """(W, p) for 3 or more values with nonzero range, else (None, None).
+
+    The p-value's formula was fitted on up to 5000 values and is extended beyond.
+    """
     x = np.sort(np.asarray([v for v in values if v is not None and not math.isnan(v)], dtype=float))
     n = len(x)
-    if n < 3 or n > 5000 or x[-1] - x[0] <= 0:
+    if n < 3 or x[-1] - x[0] <= 0:
         return None, None
     half = n // 2
     if n == 3:

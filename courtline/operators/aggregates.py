@@ -120,13 +120,14 @@ SEASON_STATS = ["pts", "reb", "ast", "stl", "tov", "blk", "pir"]
 
 
 def team_game_totals(clean: DataFrame) -> DataFrame:
-    """Per (game_id, team) sums of every count, team row included, null counts 0."""
+    """Per (game_id, team) sums of every count, team row included, null counts 0, and its double-doubles."""
+    tens = [(m.zero(c) >= 10).cast("int") for c in ("pts", "reb", "ast", "stl", "blk")]
     return clean.groupBy("game_id", "team").agg(
         F.first("season").alias("season"),
         F.first("round_no").alias("round_no"),
         F.first("is_home").alias("is_home"),
         *[F.sum(m.zero(c)).alias(c) for c in m.COUNT_COLUMNS],
-        F.sum(F.coalesce(m.minutes_decimal("minutes"), F.lit(0.0))).alias("team_minutes"),
+        F.count_if((F.col("player_id") != "TEAM") & (sum(tens[1:], tens[0]) >= 2)).alias("double_doubles"),
     )
 
 
@@ -134,41 +135,30 @@ def player_season_stats(clean: DataFrame, modes=("PerGame", "Accumulated", "Per1
     """Player season statistics per game, accumulated and per 100 team possessions.
 
     A player's possessions are the team's possessions in each game prorated by
-    the player's share of the side's minutes. The team-game totals are joined
-    back on (game_id, team); both sides are keyed alike so the join reuses the
-    aggregation's partitioning.
+    the player's share of the side's minutes. The side's totals are windows over its rows of
+    one game, so the feed is read once; the modes are rows made from the same sums.
     """
-    teams = team_game_totals(clean).select(
-        "game_id", "team", "team_minutes",
-        (F.col("fga2") + F.col("fga3") - F.col("oreb") + F.col("tov") + F.lit(0.44) * F.col("fta")).alias("team_poss"),
-    )
-    games = clean.where((F.col("player_id") != "TEAM") & (F.col("is_playing") == 1))
-    joined = games.join(teams, ["game_id", "team"], "left").withColumn(
-        "_poss",
-        F.coalesce(F.try_divide(F.col("team_poss") * F.coalesce(m.minutes_decimal("minutes"), F.lit(0.0)),
-                                F.col("team_minutes")), F.lit(0.0)),
-    )
-    sums = joined.groupBy("season", "player_id").agg(
+    side = Window.partitionBy("game_id", "team")
+    minutes = F.coalesce(m.minutes_decimal("minutes"), F.lit(0.0))
+    plays = F.sum(m.fga() - m.zero("oreb") + m.zero("tov")).over(side) + F.lit(0.44) * F.sum(m.zero("fta")).over(side)
+    rows = clean.withColumns({"_min": minutes, "_plays": plays}).withColumn("_side_min", F.sum("_min").over(side))
+    games = rows.where((F.col("player_id") != "TEAM") & (F.col("is_playing") == 1)).withColumn(
+        "_poss", F.coalesce(F.try_divide(F.col("_plays") * F.col("_min"), F.col("_side_min")), F.lit(0.0)))
+    sums = games.groupBy("season", "player_id").agg(
         F.count(F.lit(1)).alias("games"),
         *[F.sum(m.zero(c)).cast("double").alias(c) for c in SEASON_STATS],
         F.sum("_poss").alias("_poss"),
     )
-    out = []
-    for mode in modes:
-        if mode == "Accumulated":
-            vals = [F.col(c) for c in SEASON_STATS]
-        elif mode == "PerGame":
-            vals = [F.col(c) / F.col("games") for c in SEASON_STATS]
-        elif mode == "Per100":
-            vals = [F.try_divide(F.col(c) * 100, F.col("_poss")) for c in SEASON_STATS]
-        else:
-            raise ValueError(f"unknown mode {mode!r}")
-        out.append(sums.select("season", "player_id", F.lit(mode).alias("mode"), "games",
-                               *[v.alias(c) for v, c in zip(vals, SEASON_STATS)]))
-    result = out[0]
-    for o in out[1:]:
-        result = result.unionByName(o)
-    return result
+    by_mode = {
+        "Accumulated": F.col, "PerGame": lambda c: F.col(c) / F.col("games"),
+        "Per100": lambda c: F.try_divide(F.col(c) * 100, F.col("_poss")),
+    }
+    unknown = set(modes) - set(by_mode)
+    if unknown:
+        raise ValueError(f"unknown mode {min(unknown)!r}")
+    per_mode = F.array(*[F.struct(F.lit(mode).alias("mode"), "games", *[by_mode[mode](c).alias(c) for c in SEASON_STATS])
+                         for mode in modes])
+    return sums.select("season", "player_id", per_mode.alias("_modes")).select("season", "player_id", F.inline("_modes"))
 
 
 def team_season_stats(clean: DataFrame) -> DataFrame:
@@ -191,18 +181,11 @@ def four_factors(clean: DataFrame) -> DataFrame:
     from the same game: team-game totals are paired within each game_id.
     """
     tg = team_game_totals(clean)
-    dd_stats = [F.coalesce((m.zero(c) >= 10).cast("int"), F.lit(0)) for c in ["pts", "reb", "ast", "stl", "blk"]]
-    dd = (
-        clean.where(F.col("player_id") != "TEAM")
-        .withColumn("_dd", (sum(dd_stats[1:], dd_stats[0]) >= 2).cast("long"))
-        .groupBy("game_id", "team").agg(F.sum("_dd").alias("dd"))
-    )
     w = Window.partitionBy("game_id")
     paired = (
         tg.withColumn("_sides", F.count(F.lit(1)).over(w))
         .withColumn("opp_dreb", F.sum("dreb").over(w) - F.col("dreb"))
         .where(F.col("_sides") == 2)
-        .join(dd, ["game_id", "team"], "left")
     )
     fgm = F.sum(F.col("fgm2") + F.col("fgm3"))
     fga = F.sum(F.col("fga2") + F.col("fga3"))
@@ -214,7 +197,7 @@ def four_factors(clean: DataFrame) -> DataFrame:
         m.ratio(F.lit(2) * F.sum("fgm2"), F.sum("pts")).alias("share2"),
         m.ratio(F.lit(3) * F.sum("fgm3"), F.sum("pts")).alias("share3"),
         m.ratio(F.sum("ftm"), F.sum("pts")).alias("share_ft"),
-        F.coalesce(F.sum("dd"), F.lit(0)).cast("long").alias("double_doubles"),
+        F.sum("double_doubles").cast("long").alias("double_doubles"),
     )
 
 

@@ -22,6 +22,7 @@ from courtline.models import linear as lin
 from courtline.models import mllib as ml
 from courtline.models import treeshap
 from courtline.models.mutual_info import top_mutual_information
+from courtline.models.neighbors import knn_predict
 from courtline.plans import loading as ld
 from courtline.plans.box import feature_columns
 from courtline.plans.modelling import KEY, Prepared, _train, metrics_of, value_grid
@@ -83,52 +84,44 @@ def fit_boosted_deep(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_kernel(spark: SparkSession, data_dir: str, c: float = 10.0, components: int = 200) -> DataFrame:
     """RBF-kernel regression (random Fourier features, Huber loss) on standardized features."""
     prep = Prepared(spark, data_dir)
-    model, (w, b, gamma) = ml.fit_kernel(prep.train_std(), FEATURES, c, components)
-    scored = model.transform(ml.fourier_features(prep.std, FEATURES, w, b))
-    return scored.select(*KEY, "split", "y", F.lit("kernel").alias("model"), "prediction",
-                         F.lit(gamma).alias("gamma"))
+    model, gamma = ml.fit_kernel(prep.train_std(), FEATURES, c, components)
+    return _predict(model, prep.std, "kernel").withColumn("gamma", F.lit(gamma))
 
 
-STACK_BASES = ("ridge", "forest", "boosted")
+STACK_BASES = ["p_ridge", "p_forest", "p_boosted"]
+
+
+def _stacked_bases(rows: DataFrame, columns: list[str], alpha: float) -> PipelineModel:
+    """Ridge, a forest (50 trees, depth 5) and boosting (50 trees, depth 3), each with its own prediction column."""
+    ridge = ml.linear_stage(*lin.solve_ridge(lin.total(lin.moments_by(rows, columns)), alpha), columns, "p_ridge")
+    forest = ml.RandomForestRegressor(featuresCol="features", labelCol="y", numTrees=50, maxDepth=5, seed=ml.SEED,
+                                      featureSubsetStrategy="all", predictionCol="p_forest")
+    boosted = ml.GBTRegressor(featuresCol="features", labelCol="y", maxIter=50, maxDepth=3, stepSize=0.1, seed=ml.SEED,
+                              predictionCol="p_boosted")
+    return ml.Pipeline(stages=[ridge, ml.assembler(columns), forest, boosted]).fit(rows)
+
+
+def _ridge_alpha(moments: dict, count: int) -> float:
+    """The penalty with the best cross-validated R squared, the larger of equals."""
+    return lin.cv_pick(moments, lin.solve_ridge, lin.log_grid(1e-3, 1e3, count), lin.r2_score, True, prefer=lambda a: a)
+
+
+def stacked_model(train: DataFrame, columns: list[str], folds: int = 3) -> PipelineModel:
+    """Out-of-fold predictions of the bases feed a ridge meta-model; the bases are refitted on all training rows."""
+    parts = fr.contiguous_folds(train, folds)
+    alpha = _ridge_alpha(lin.moments_by(parts, columns, group="fold"), 20)
+    held_out = [
+        _stacked_bases(parts.where(~F.col("fold").eqNullSafe(F.lit(f))), columns, alpha).transform(parts.where(F.col("fold") == f))
+        for f in range(folds)]
+    moments = lin.moments_by(reduce(DataFrame.unionByName, held_out), STACK_BASES, group="fold")
+    meta = lin.solve_ridge(lin.total(moments), _ridge_alpha(moments, 10))
+    return PipelineModel(stages=[*_stacked_bases(train, columns, alpha).stages, ml.linear_stage(*meta, STACK_BASES)])
 
 
 def fit_stack(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
-    """Out-of-fold predictions of ridge, a forest (50 trees, depth 5) and boosting (50, depth 3)
-    feed a ridge meta-model (10 alphas, chosen by CV); the bases are refitted on all training rows."""
+    """Ridge, forest and boosted trees combined by a ridge meta-model on their out-of-fold predictions."""
     prep = Prepared(spark, data_dir)
-    train = fr.contiguous_folds(_train(prep.std), folds)
-    moments = lin.moments_by(train, FEATURES, group="fold")
-    alphas = lin.log_grid(1e-3, 1e3, 20)
-    alpha = lin.cv_pick(moments, lin.solve_ridge, alphas, lin.r2_score, True, prefer=lambda a: a)
-
-    def bases(fit_rows: DataFrame):
-        b0, b = lin.solve_ridge(lin.total(lin.moments_by(fit_rows, FEATURES)), alpha)
-        rf = ml.RandomForestRegressor(featuresCol="features", labelCol="y", numTrees=50, maxDepth=5,
-                                      featureSubsetStrategy="all", seed=ml.SEED)
-        gbt = ml.GBTRegressor(featuresCol="features", labelCol="y", maxIter=50, maxDepth=3, stepSize=0.1,
-                              seed=ml.SEED)
-        assembled = ml.assembler(FEATURES).transform(fit_rows)
-        return b0, b, rf.fit(assembled), gbt.fit(assembled)
-
-    def base_predictions(rows: DataFrame, fitted) -> DataFrame:
-        b0, b, rf, gbt = fitted
-        x = ml.assembler(FEATURES).transform(rows).withColumn("p_ridge", lin.prediction(b0, b, FEATURES))
-        x = rf.setPredictionCol("p_forest").transform(x)
-        return gbt.setPredictionCol("p_boosted").transform(x).drop("features")
-
-    oof = None
-    for f in range(folds):
-        fitted = bases(train.where(~F.col("fold").eqNullSafe(F.lit(f))))
-        part = base_predictions(train.where(F.col("fold") == f), fitted)
-        oof = part if oof is None else oof.unionByName(part)
-    meta_cols = ["p_ridge", "p_forest", "p_boosted"]
-    meta_moments = lin.moments_by(oof, meta_cols, group="fold")
-    meta_alphas = lin.log_grid(1e-3, 1e3, 10)
-    meta_alpha = lin.cv_pick(meta_moments, lin.solve_ridge, meta_alphas, lin.r2_score, True, prefer=lambda a: a)
-    m0, m = lin.solve_ridge(lin.total(meta_moments), meta_alpha)
-    final = base_predictions(prep.std, bases(_train(prep.std)))
-    return final.select(*KEY, "split", "y", F.lit("stack").alias("model"),
-                        lin.prediction(m0, m, meta_cols).alias("prediction"))
+    return _predict(stacked_model(prep.train_std(), FEATURES, folds), prep.std, "stack")
 
 
 def learning_curve(spark: SparkSession, data_dir: str, folds: int = 3,
@@ -174,11 +167,19 @@ CV_FAMILIES = {
 }
 
 
+def _forest(train: DataFrame, features: list[str]) -> PipelineModel:
+    """A forest of 100 trees of depth 5."""
+    forest = ml.RandomForestRegressor(featuresCol="features", labelCol="y", numTrees=100, maxDepth=5,
+                                      featureSubsetStrategy="all", seed=ml.SEED)
+    return ml.Pipeline(stages=[ml.assembler(features), forest]).fit(train)
+
+
 def expanding_cv_scores(spark: SparkSession, data_dir: str, splits: int = 3) -> DataFrame:
     """Mean and standard deviation of test RMSE over expanding time-series folds per model family.
 
-    One aggregation gives the moments of every (fold, role) cell; each family
-    is fitted on a fold's earlier games and scored on the next block.
+    One aggregation gives the moments of every (fold, role) cell; each linear family
+    is fitted on a fold's earlier games and scored on the next block. The tree families
+    are fitted on the rows themselves.
     """
     prep = Prepared(spark, data_dir)
     cells = fr.expanding_cv_folds(_train(prep.std), splits).withColumn(
@@ -193,8 +194,14 @@ def expanding_cv_scores(spark: SparkSession, data_dir: str, splits: int = 3) ->
                 continue
             b0, b = fit(tr)
             scores.append(float(np.sqrt(max(te.sse(b0, b), 0.0) / te.n)))
-        rows.append((name, len(scores), float(np.mean(scores)) if scores else None,
-                     float(np.std(scores)) if scores else None))
+        rows.append((name, scores))
+    trees = {"forest": lambda part: _forest(part, FEATURES), "boosted": lambda part: ml.fit_boosted(part, FEATURES, trees=50)}
+    filled = [f for f in range(1, splits + 1) if f"{f}:train" in mom and f"{f}:test" in mom]
+    for name, fit in trees.items():
+        scored = [fit(cells.where(F.col("cell") == f"{f}:train")).transform(cells.where(F.col("cell") == f"{f}:test"))
+                  .agg(F.sqrt(F.avg((F.col("y") - F.col("prediction")) ** 2))).first()[0] for f in filled]
+        rows.append((name, scored))
+    rows = [(name, len(v), float(np.mean(v)) if v else None, float(np.std(v)) if v else None) for name, v in rows]
     return spark.createDataFrame(rows, "model string, folds int, rmse_mean double, rmse_std double")
 
 
@@ -256,69 +263,62 @@ def mutual_information(spark: SparkSession, data_dir: str, k: int = 3, top: int
     return top_mutual_information(table, candidates, "game_score", k=k, top=top)
 
 
+def _linear_families(moments: dict) -> dict[str, tuple]:
+    """Intercept and coefficients of least squares and of ridge, lasso and elastic net with cross-validated penalties."""
+    total = lin.total(moments)
+    lasso = lin.cv_pick(moments, lambda m, a: lin.solve_elastic_net(m, a, 1.0), lin.log_grid(1e-3, 10, 20),
+                        lin.mse_score, False, prefer=lambda a: -a)
+    net = lin.cv_pick(moments, lambda m, ar: lin.solve_elastic_net(m, *ar),
+                      [(a, r) for a in lin.log_grid(1e-3, 10, 10) for r in (0.1, 0.3, 0.5, 0.7, 0.9)],
+                      lin.mse_score, False, prefer=lambda ar: (-ar[0], -ar[1]))
+    return {"linear": lin.solve_ols(total), "ridge": lin.solve_ridge(total, _ridge_alpha(moments, 20)),
+            "lasso": lin.solve_elastic_net(total, lasso, 1.0), "elastic_net": lin.solve_elastic_net(total, *net)}
+
+
 def train_select_model(spark: SparkSession, data_dir: str, out: str | None = None,
                        include_trees: bool = True) -> DataFrame:
-    """The end-to-end notebook job, for all player-seasons at once.
+    """Fit all model families on one frame, rank them by test RMSE and save the best.
 
     Build the causal frame, split each series by time, drop collinear features
-    (training rows only), fit the model families on the kept features, rank
-    them by test RMSE and save the best one as a Spark ML pipeline (scaler and
-    model) beside a JSON manifest. Returns the leaderboard with the saved path.
+    (training rows only) and fit the families on the kept ones. Every family but nearest
+    neighbours is a Spark ML pipeline that starts from the frame's own columns; the best of
+    them is saved beside a JSON manifest. Nearest neighbours are ranked for comparison: they need
+    a player's training games to score a new one, so they are never the saved model.
+    ``include_trees`` also covers the kernel and stacked models, which take as long.
     """
     from courtline.plans.modelling import prune_collinear
 
     out = out or output_path(spark, "best_model")
     kept = [r["feature"] for r in prune_collinear(spark, data_dir).where("kept").collect()]
     prep = Prepared(spark, data_dir)
-    preds = []
-    fitted = {}
-    train_std = prep.train_std()
-    folds = lin.moments_by(fr.contiguous_folds(train_std, 5), kept, group="fold")
-    mo_total = lin.total(folds)
-    linear_fits = {
-        "linear": lin.solve_ols(mo_total),
-        "ridge": lin.solve_ridge(mo_total, lin.cv_pick(folds, lin.solve_ridge, lin.log_grid(1e-3, 1e3, 20),
-                                                       lin.r2_score, True, prefer=lambda a: a)),
-        "lasso": lin.solve_elastic_net(mo_total, lin.cv_pick(
-            folds, lambda m, a: lin.solve_elastic_net(m, a, 1.0), lin.log_grid(1e-3, 10, 20), lin.mse_score, False,
-            prefer=lambda a: -a), 1.0),
-    }
-    en_alpha, en_rho = lin.cv_pick(folds, lambda m, ar: lin.solve_elastic_net(m, *ar),
-                                   [(a, r) for a in lin.log_grid(1e-3, 10, 10) for r in (0.1, 0.3, 0.5, 0.7, 0.9)],
-                                   lin.mse_score, False, prefer=lambda ar: (-ar[0], -ar[1]))
-    linear_fits["elastic_net"] = lin.solve_elastic_net(mo_total, en_alpha, en_rho)
-    for name, (b0, b) in linear_fits.items():
-        fitted[name] = ("linear", (b0, b))
-        preds.append(prep.std.select(*KEY, "split", "y", F.lit(name).alias("model"),
-                                     lin.prediction(b0, b, kept).alias("prediction")))
-    if include_trees:
-        for name, depth in (("boosted", 3), ("boosted_deep", 4)):
-            model = ml.fit_boosted(_train(prep.frame), kept, depth=depth)
-            fitted[name] = ("pipeline", model)
-            preds.append(_predict(model, prep.frame, name))
-        rf = ml.Pipeline(stages=[ml.assembler(kept), ml.RandomForestRegressor(
-            featuresCol="features", labelCol="y", numTrees=100, maxDepth=5, featureSubsetStrategy="all",
-            seed=ml.SEED)]).fit(_train(prep.frame))
-        fitted["forest"] = ("pipeline", rf)
-        preds.append(_predict(rf, prep.frame, "forest"))
-    allp = preds[0]
-    for p in preds[1:]:
-        allp = allp.unionByName(p)
-    metrics = metrics_of(allp).where(F.col("split") == "test").collect()
-    board = sorted(((round(r["rmse"], 4), r["model"]) for r in metrics if r["rmse"] is not None))
-    best = board[0][1]
-    kind, obj = fitted[best]
     params = {c: prep.params[c] for c in kept}
-    if kind == "linear":
-        pipeline = PipelineModel(stages=[ml.scaler_stage(params), ml.linear_stage(obj[0], obj[1], kept)])
-    else:
-        pipeline = obj
-    pipeline.write().overwrite().save(os.path.join(out, "model"))
+    scaler = ml.scaler_stage(params)
+    scaled = [c + ml.Z_SUFFIX for c in kept]
+    train = _train(prep.frame)
+    train_scaled = scaler.transform(train)
+    moments = lin.moments_by(fr.contiguous_folds(train_scaled, 5), scaled, group="fold")
+    fitted = {name: PipelineModel(stages=[scaler, ml.linear_stage(*fit, scaled)])
+              for name, fit in _linear_families(moments).items()}
+    if include_trees:
+        fitted |= {
+            "boosted": ml.fit_boosted(train, kept, depth=3), "boosted_deep": ml.fit_boosted(train, kept, depth=4),
+            "forest": _forest(train, kept),
+            "kernel": PipelineModel(stages=[scaler, *ml.fit_kernel(train_scaled, scaled)[0].stages]),
+            "stack": PipelineModel(stages=[scaler, *stacked_model(train_scaled, scaled).stages]),
+        }
+    neighbours = knn_predict(prep.std, kept).join(prep.frame.select(*KEY, "y"), KEY).withColumn("model", F.lit("neighbours"))
+    columns = ["model", "split", "y", "prediction"]
+    predictions = reduce(DataFrame.unionByName, [
+        neighbours.select(*columns), *[_predict(m, prep.frame, name).select(*columns) for name, m in fitted.items()]])
+    metrics = metrics_of(predictions.where(F.col("split") == "test")).collect()
+    board = sorted((round(r["rmse"], 4), r["model"]) for r in metrics if r["rmse"] is not None)
+    best = next(name for _, name in board if name in fitted)
+    fitted[best].write().overwrite().save(os.path.join(out, "model"))
     manifest = {"model": best, "features": kept, "target": "game_score", "test_size": 7,
                 "scaler": {c: list(v) for c, v in params.items()}}
     spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1).write.mode("overwrite").text(
         os.path.join(out, "manifest"))
-    rows = [(name, i + 1, rmse, i == 0, out) for i, (rmse, name) in enumerate(board)]
+    rows = [(name, i + 1, rmse, name == best, out) for i, (rmse, name) in enumerate(board)]
     return spark.createDataFrame(rows, "model string, rank long, test_rmse double, is_best boolean, saved_to string")
 
 
