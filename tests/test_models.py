@@ -118,6 +118,9 @@ def test_tree_shap_is_exact(spark, kind):
     base = sum(w * expected_value(t) for t, w in zip(trees, weights))
     assert np.allclose(pred, preds, atol=1e-9)
     assert np.allclose(base + phi.sum(axis=1), preds, atol=1e-9)
+    known = {}
+    for part in (slice(0, None, 2), slice(1, None, 2)):      # later batches reuse what earlier ones explained
+        assert np.allclose(batch_shap(trees, weights, xs[part], known)[0], phi[part], atol=1e-12)
     for i in range(5):
         brute = sum(_brute_shapley(t, w, xs[i]) for t, w in zip(trees, weights))
         assert np.allclose(phi[i], brute, atol=1e-9)
