@@ -4,14 +4,15 @@ Patterns find e-mail addresses, IP addresses, payment cards and phone numbers. A
 disclose them too: if it keeps turning up next to the same address, it stands for it.
 How much a word tells about an entity is their pointwise mutual information over the
 corpus, as a share of all that there is to know about the entity. Words above the
-limit are reported next to that entity as ``term``.
+limit are reported as ``term`` wherever they stand, also in texts without the entity.
 
 1. Every text is read once for its entities and the words around each of them.
 2. Pairs of entity and word count in different surroundings only, so copies of a text
    don't make evidence. Pairs seen in too few are dropped as chance.
 3. A second reading counts the documents of the words that are left. Tasks get a bit
    array of fixed size to pick those words, and exact counts are joined afterwards.
-4. Pairs above the limit are joined back with the places where they were seen.
+4. A last reading marks the entities and every place of a word above the limit. Again
+   a bit array picks the words, and a join leaves those that were meant.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,7 @@ REACH = 5
 MIN_SURROUNDINGS = 3
 MIN_DISCLOSURE = 0.9
 SLOT_BITS = 24
+WORD = re.compile(r"[^ \t-\r]+")
 
 
 def luhn(digits: str) -> bool:
@@ -83,8 +86,8 @@ def _hash(texts: list[str]) -> list[int]:
 def mentions(text: str, entities: list[tuple[int, int, int]]) -> Iterator[dict]:
     """Each entity with its surroundings and the words in them."""
     for kind, start, end in entities:
-        before = list(re.finditer(r"[^ \t-\r]+", text[max(0, start - 40 * REACH) : start]))[-REACH:]
-        after = list(re.finditer(r"[^ \t-\r]+", text[end : end + 40 * REACH]))[:REACH]
+        before = list(WORD.finditer(text[max(0, start - 40 * REACH) : start]))[-REACH:]
+        after = list(WORD.finditer(text[end : end + 40 * REACH]))[:REACH]
         shift = max(0, start - 40 * REACH)
         words = [(m[0], m.start() + shift, m.end() + shift) for m in before] + [(m[0], m.start() + end, m.end() + end) for m in after]
         if words:
@@ -95,35 +98,38 @@ def mentions(text: str, entities: list[tuple[int, int, int]]) -> Iterator[dict]:
 
 
 SPANS = "array<struct<kind: int, start: int, end: int>>"
-MENTIONS = "array<struct<entity: long, around: long, terms: array<struct<term: long, start: int, end: int>>>>"
+TERMS = "array<struct<term: long, start: int, end: int>>"
+MENTIONS = f"array<struct<entity: long, around: long, terms: {TERMS}>>"
+TERM = pa.struct([("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
 
 
-def _scan(texts: pa.Array) -> pa.Array:
-    span = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
-    term = pa.struct([("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
-    mention = pa.struct([("entity", pa.int64()), ("around", pa.int64()), ("terms", pa.list_(term))])
-    out = []
-    for text in texts:
-        text = text.as_py()
-        entities = find_entities(text)
-        out.append({"spans": [dict(zip(("kind", "start", "end"), e, strict=True)) for e in entities],
-                    "mentions": list(mentions(text, entities))})
-    return pa.array(out, pa.struct([("spans", pa.list_(span)), ("mentions", pa.list_(mention))]))
+def _mentions(texts: pa.Array) -> pa.Array:
+    mention = pa.struct([("entity", pa.int64()), ("around", pa.int64()), ("terms", pa.list_(TERM))])
+    return pa.array([list(mentions(t, find_entities(t))) for t in texts.to_pylist()], pa.list_(mention))
 
 
-def document_counts(docs: DataFrame, terms: DataFrame, text_col: str) -> DataFrame:
-    """(term, docs): in how many rows of ``docs`` each of ``terms`` occurs."""
+def _slots(words: np.ndarray) -> np.ndarray:
+    return (words.view(np.uint64) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def term_slots(terms: DataFrame) -> Broadcast:
+    """A bit array that tells tasks which words may be among ``terms``."""
     slots = terms.select(F.shiftrightunsigned("term", 64 - SLOT_BITS).alias("slot")).distinct().toArrow()["slot"].to_numpy()
     wanted = np.zeros(1 << SLOT_BITS, bool)
     wanted[slots] = True
-    packed = docs.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+    return terms.sparkSession.sparkContext.broadcast(np.packbits(wanted))
+
+
+def document_counts(docs: DataFrame, terms: DataFrame, text_col: str) -> DataFrame:
+    """(term, docs): in how many rows of ``docs`` each of ``terms`` occurs."""
+    packed = term_slots(terms)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(packed.value).astype(bool)
         for batch in batches:
             found = [np.empty(0, np.uint64)]
             for words in words_of_texts(batch["text"], SPACED):
-                found.append(np.unique(words[wanted[(words >> np.uint64(64 - SLOT_BITS)).astype(np.int64)]]))
+                found.append(np.unique(words[wanted[_slots(words)]]))
             terms, n = np.unique(np.concatenate(found), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n.astype(np.int64))], ["term", "n"])
 
@@ -131,6 +137,38 @@ def document_counts(docs: DataFrame, terms: DataFrame, text_col: str) -> DataFra
     return texts.mapInArrow(pick, "term long, n long").join(terms, "term", "left_semi").groupBy("term").agg(F.sum("n").alias("docs"))
 
 
+def term_places(text: str, words: np.ndarray, entities: list[tuple[int, int, int]], wanted: np.ndarray) -> set[tuple[int, int, int]]:
+    """(term, start, end) of the words of a text, and of the pieces beside its entities, with a wanted slot."""
+    near = [tuple(t.values()) for m in mentions(text, entities) for t in m["terms"]]
+    places = {t for t, hit in zip(near, wanted[_slots(np.array([t[0] for t in near], np.int64))], strict=True) if hit}
+    hits = np.flatnonzero(wanted[_slots(words)])
+    if len(hits):
+        spans = [m.span() for m in WORD.finditer(text)]
+        places |= {(h, *spans[i]) for i, h in zip(hits.tolist(), words[hits].view(np.int64).tolist(), strict=True)}
+    return places
+
+
+def marked(text: Column, terms: DataFrame) -> Column:
+    """A struct of the text's entities, ``spans``, and of all words that may be among ``terms``, ``places``."""
+    packed, any_term = term_slots(terms), not terms.isEmpty()
+    span = pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())])
+
+    @F.arrow_udf(f"spans: {SPANS}, places: {TERMS}")
+    def mark(texts: pa.Array) -> pa.Array:
+        plain = texts.to_pylist()
+        entities = [find_entities(t) for t in plain]
+        places = [()] * len(plain)
+        if any_term:
+            wanted = np.unpackbits(packed.value).view(bool)
+            words = words_of_texts(texts.cast(pa.binary()), SPACED)
+            places = [term_places(t, w, e, wanted) for t, w, e in zip(plain, words, entities, strict=True)]
+        return pa.array([{"spans": [dict(zip(("kind", "start", "end"), x, strict=True)) for x in e],
+                          "places": [dict(zip(("term", "start", "end"), x, strict=True)) for x in p]}
+                         for e, p in zip(entities, places, strict=True)], pa.struct([("spans", pa.list_(span)), ("places", pa.list_(TERM))]))
+
+    return mark(text)
+
+
 def disclosing_terms(docs: DataFrame, seen: DataFrame, text_col: str, min_disclosure: float) -> DataFrame:
     """(entity, term) pairs of which the term tells at least ``min_disclosure`` of the entity.
 
@@ -153,15 +191,14 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Spans are (kind, start, end), the kind a place in ``KINDS``; positions count characters
     from 0, the end is not included. Null texts count as empty.
     """
-    scan = F.arrow_udf(_scan, f"spans: {SPANS}, mentions: {MENTIONS}")
-    found = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"),
-                        scan(F.coalesce(F.col(text_col), F.lit(""))).alias("found"))
-    found = stored(found.select("id", "row", "found.spans", "found.mentions"), "entities")
-    seen = found.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
-    telling = disclosing_terms(docs, seen, text_col, min_disclosure)
-    places = seen.select("row", "entity", F.explode("terms").alias("t")).select("row", "entity", "t.*")
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    seen = stored(docs.select(F.explode(F.arrow_udf(_mentions, MENTIONS)(text)).alias("m")).select("m.*"), "mentions")
+    telling = stored(disclosing_terms(docs, seen, text_col, min_disclosure).select("term").distinct(), "disclosing")
+    found = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), marked(text, telling).alias("found"))
+    found = stored(found.select("id", "row", "found.spans", "found.places"), "entities")
+    places = found.select("row", F.explode("places").alias("t")).select("row", "t.*")
     span = F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "end")
-    terms = places.join(telling, ["entity", "term"]).groupBy("row").agg(F.sort_array(F.collect_set(span)).alias("terms"))
+    terms = places.join(telling, "term", "left_semi").groupBy("row").agg(F.sort_array(F.collect_set(span)).alias("terms"))
     return found.join(terms, "row", "left").select(F.col("id").alias(id_col), "spans", F.coalesce("terms", F.array().cast(SPANS)).alias("terms"))
 
 

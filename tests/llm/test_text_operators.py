@@ -249,3 +249,18 @@ def test_words_that_disclose_an_address(spark):
                     F.struct(F.lit(0).alias("kind"), F.lit(4).alias("start"), F.lit(9).alias("end")))
     assert spark.range(1).select(privacy.sanitise(F.lit("Bob b@c.d!"), spans)).first()[0] == " [email]!"
     assert privacy.find_personal_data(frame(spark, texts).limit(0)).count() == 0
+
+
+def test_disclosing_words_are_marked_in_all_texts(spark):
+    rng = random.Random(9)
+    filler = lambda k: " ".join(rng.choices([f"w{i}" for i in range(300)], k=k))
+    # Made up: the name also stands far from the address, and in a text without it.
+    texts = [f"{filler(9)} Quillfeather a.q@mail.example.org {filler(9)}" for _ in range(8)]
+    texts[0] += " é quillfeather"
+    texts += [f"{filler(5)} Quillfeather {filler(5)}"] + [filler(30) for _ in range(300)]
+    docs = frame(spark, texts)
+    found = privacy.find_personal_data(docs)
+    terms = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.terms] for r in found.collect()}
+    assert terms[0] == ["Quillfeather", "quillfeather"] and terms[1] == terms[8] == ["Quillfeather"] and not any(terms[i] for i in range(9, 309))
+    clean = docs.join(found, "doc_id").select(privacy.sanitise(F.col("text"), F.concat("spans", "terms")).alias("t"))
+    assert not clean.where("lower(t) like '%quillfeather%'").count()
