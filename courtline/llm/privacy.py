@@ -7,10 +7,11 @@ corpus, as a share of all that there is to know about the entity. Words above th
 limit are reported as ``term`` wherever they stand, also in texts without the entity.
 
 1. Every text is read once for its entities and the words around each of them.
-2. Pairs of entity and word count in different surroundings only, so copies of a text
-   don't make evidence. Pairs seen in too few are dropped as chance.
-3. A second reading counts the documents of the words that are left. Tasks get a bit
-   array of fixed size to pick those words, and exact counts are joined afterwards.
+2. Pairs of entity and word that are seen in too few different surroundings are dropped
+   as chance.
+3. A second reading counts the texts of the words that are left. Tasks get a bit array
+   of fixed size to pick those words, and exact counts are joined afterwards. Everything
+   is counted in different texts, so copies neither make evidence nor hide it.
 4. A last reading marks the entities and every place of a word above the limit. Again
    a bit array picks the words, and a join leaves those that were meant.
 """
@@ -26,6 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.llm.bloom import KeyFilter
 from courtline.llm.storage import stored
 from courtline.llm.words import SPACED, hash_words, words_of_texts
 from courtline.sources.tables import read_table
@@ -120,21 +122,36 @@ def term_slots(terms: DataFrame) -> Broadcast:
     return terms.sparkSession.sparkContext.broadcast(np.packbits(wanted))
 
 
-def document_counts(docs: DataFrame, terms: DataFrame, text_col: str) -> DataFrame:
-    """(term, docs): in how many rows of ``docs`` each of ``terms`` occurs."""
+def text_counts(docs: DataFrame, hashes: DataFrame, terms: DataFrame, text_col: str) -> DataFrame:
+    """(term, texts): in how many different texts of ``docs`` each of ``terms`` occurs.
+
+    ``hashes`` has the hash of each row's text. Only texts that may have copies are told
+    apart by it; the others are added up at once.
+    """
     packed = term_slots(terms)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(packed.value).astype(bool)
+        wanted = np.unpackbits(packed.value).view(bool)
         for batch in batches:
-            found = [np.empty(0, np.uint64)]
-            for words in words_of_texts(batch["text"], SPACED):
-                found.append(np.unique(words[wanted[_slots(words)]]))
-            terms, n = np.unique(np.concatenate(found), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n.astype(np.int64))], ["term", "n"])
+            single, copied = [np.empty(0, np.uint64)], {}
+            for words, copy in zip(words_of_texts(batch["text"], SPACED), batch["copy"].to_pylist(), strict=True):
+                if copy is None:
+                    single.append(np.unique(words[wanted[_slots(words)]]))
+                elif copy not in copied:
+                    copied[copy] = np.unique(words[wanted[_slots(words)]])
+            terms, n = np.unique(np.concatenate(single), return_counts=True)
+            found = np.concatenate([terms, *copied.values()]).view(np.int64)
+            copies = [None] * len(terms) + [c for c, words in copied.items() for _ in words]
+            n = np.concatenate([n, np.ones(len(found) - len(n), np.int64)])
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(copies, pa.int64()), pa.array(n)], ["term", "copy", "n"])
 
-    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
-    return texts.mapInArrow(pick, "term long, n long").join(terms, "term", "left_semi").groupBy("term").agg(F.sum("n").alias("docs"))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    copied = KeyFilter(hashes, "text", min_rows=2).may_have(F.col("hash"))
+    texts = docs.select(text.cast("binary").alias("text"), F.xxhash64(text).alias("hash"))
+    found = texts.select("text", F.when(copied, F.col("hash")).alias("copy")).mapInArrow(pick, "term long, copy long, n long")
+    found = found.groupBy("term", "copy").agg(F.sum("n").alias("n"))
+    counts = found.groupBy("term").agg(F.sum(F.when(F.col("copy").isNull(), F.col("n")).otherwise(1)).alias("texts"))
+    return counts.join(terms, "term", "left_semi")
 
 
 def term_places(text: str, words: np.ndarray, entities: list[tuple[int, int, int]], wanted: np.ndarray) -> set[tuple[int, int, int]]:
@@ -169,19 +186,23 @@ def marked(text: Column, terms: DataFrame) -> Column:
     return mark(text)
 
 
-def disclosing_terms(docs: DataFrame, seen: DataFrame, text_col: str, min_disclosure: float) -> DataFrame:
+def disclosing_terms(docs: DataFrame, read: DataFrame, text_col: str, min_disclosure: float) -> DataFrame:
     """(entity, term) pairs of which the term tells at least ``min_disclosure`` of the entity.
 
-    With shares p of all documents, the disclosure is log(p(entity, term) / (p(entity) p(term))) / -log p(entity).
+    ``read`` has the hash of each row's text and the mentions in it. With shares p of all
+    different texts, the disclosure is log(p(entity, term) / (p(entity) p(term))) / -log p(entity).
     """
-    around = seen.select("entity", "around").distinct().groupBy("entity").agg(F.count("*").alias("places"))
-    pairs = seen.select("entity", "around", F.explode("terms.term").alias("term")).distinct()
-    pairs = stored(pairs.groupBy("entity", "term").agg(F.count("*").alias("together")).where(F.col("together") >= MIN_SURROUNDINGS), "pairs")
-    counts = document_counts(docs, pairs.select("term").distinct(), text_col)
-    total = F.lit(float(max(2, docs.count())))
-    told = F.log(F.col("together") * total / (F.col("places") * F.greatest("docs", "together")))
+    seen = read.select("text", F.explode("mentions").alias("m")).select("text", "m.*")
+    entities = seen.groupBy("entity").agg(F.countDistinct("text").alias("places"))
+    pairs = seen.select("text", "entity", "around", F.explode("terms.term").alias("term")).groupBy("entity", "term").agg(
+        F.countDistinct("text").alias("together"), F.countDistinct("around").alias("surroundings"))
+    pairs = stored(pairs.where(F.col("surroundings") >= MIN_SURROUNDINGS), "pairs")
+    hashes = read.select("text")
+    counts = text_counts(docs, hashes, pairs.select("term").distinct(), text_col)
+    total = F.lit(float(max(2, hashes.distinct().count())))
+    told = F.log(F.col("together") * total / (F.col("places") * F.greatest("texts", "together")))
     known = F.greatest(F.log(total / F.col("places")), F.lit(1e-9))
-    return pairs.join(around, "entity").join(counts, "term").where(told / known >= min_disclosure).select("entity", "term")
+    return pairs.join(entities, "entity").join(counts, "term").where(told / known >= min_disclosure).select("entity", "term")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -192,8 +213,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     from 0, the end is not included. Null texts count as empty.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    seen = stored(docs.select(F.explode(F.arrow_udf(_mentions, MENTIONS)(text)).alias("m")).select("m.*"), "mentions")
-    telling = stored(disclosing_terms(docs, seen, text_col, min_disclosure).select("term").distinct(), "disclosing")
+    read = stored(docs.select(F.xxhash64(text).alias("text"), F.arrow_udf(_mentions, MENTIONS)(text).alias("mentions")), "mentions")
+    telling = stored(disclosing_terms(docs, read, text_col, min_disclosure).select("term").distinct(), "disclosing")
     found = docs.select(F.col(id_col).alias("id"), F.monotonically_increasing_id().alias("row"), marked(text, telling).alias("found"))
     found = stored(found.select("id", "row", "found.spans", "found.places"), "entities")
     places = found.select("row", F.explode("places").alias("t")).select("row", "t.*")

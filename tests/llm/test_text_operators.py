@@ -264,3 +264,14 @@ def test_disclosing_words_are_marked_in_all_texts(spark):
     assert terms[0] == ["Quillfeather", "quillfeather"] and terms[1] == terms[8] == ["Quillfeather"] and not any(terms[i] for i in range(9, 309))
     clean = docs.join(found, "doc_id").select(privacy.sanitise(F.col("text"), F.concat("spans", "terms")).alias("t"))
     assert not clean.where("lower(t) like '%quillfeather%'").count()
+
+
+def test_copies_of_a_text_do_not_hide_disclosing_words(spark):
+    rng = random.Random(10)
+    filler = lambda k: " ".join(rng.choices([f"w{i}" for i in range(300)], k=k))
+    # Made up: one of the texts with the name and the address has many copies.
+    texts = [f"{filler(9)} Quillfeather a.q@mail.example.org {filler(9)}" for _ in range(5)]
+    texts += texts[:1] * 60 + [filler(30) for _ in range(200)]
+    found = {r.doc_id: r.terms for r in privacy.find_personal_data(frame(spark, texts)).collect()}
+    assert all([texts[i][s.start : s.end] for s in found[i]] == ["Quillfeather"] for i in range(65))
+    assert not any(found[i] for i in range(65, 265))
