@@ -19,6 +19,7 @@ limit are reported as ``term`` wherever they stand, also in texts without the en
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -85,18 +86,34 @@ def _hash(texts: list[str]) -> list[int]:
     return hash_words(np.frombuffer(b"".join(data), np.uint8), offsets, SPACED)[0].view(np.int64).tolist()
 
 
+def _word_hashes(text: str) -> list[int]:
+    data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
+    return hash_words(data, np.array([0, len(data)]), SPACED)[0].view(np.int64).tolist()
+
+
 def mentions(text: str, entities: list[tuple[int, int, int]]) -> Iterator[dict]:
-    """Each entity with its surroundings and the words in them."""
-    for kind, start, end in entities:
-        before = list(WORD.finditer(text[max(0, start - 40 * REACH) : start]))[-REACH:]
-        after = list(WORD.finditer(text[end : end + 40 * REACH]))[:REACH]
-        shift = max(0, start - 40 * REACH)
-        words = [(m[0], m.start() + shift, m.end() + shift) for m in before] + [(m[0], m.start() + end, m.end() + end) for m in after]
-        if words:
+    """Each entity with its surroundings and the words in them.
+
+    Those are ``REACH`` whole words on each side. If an entity is part of a longer word, the
+    pieces beside it, up to the next entity of its kind, count as words too.
+    """
+    if not entities:
+        return
+    spans = [m.span() for m in WORD.finditer(text)]
+    hashes = _word_hashes(text)
+    starts, ends = zip(*spans, strict=True)
+    for i, (kind, start, end) in enumerate(entities):
+        left = entities[i - 1][2] if i and entities[i - 1][0] == kind else 0
+        right = entities[i + 1][1] if i + 1 < len(entities) and entities[i + 1][0] == kind else len(text)
+        first, after = bisect_right(ends, start), bisect_left(starts, end)
+        pieces = [(a, b) for a, b in ((max(starts[first], left), start), (end, min(ends[after - 1], right))) if a < b]
+        near = [*range(max(0, first - REACH), first), *range(after, min(len(spans), after + REACH))]
+        if near or pieces:
             value = text[start:end].lower() if kind < 2 else _digits(text[start:end])
-            entity, around, *hashes = _hash([f"{kind}:{value}", "|".join(w for w, _, _ in words), *(w for w, _, _ in words)])
-            yield {"entity": entity, "around": around,
-                   "terms": [{"term": h, "start": a, "end": b} for h, (_, a, b) in zip(hashes, words, strict=True)]}
+            cut = [text[a:b] for a, b in pieces]
+            entity, around, *own = _hash([f"{kind}:{value}", "|".join([*(str(hashes[w]) for w in near), *cut]), *cut])
+            found = [(hashes[w], *spans[w]) for w in near] + [(h, *p) for h, p in zip(own, pieces, strict=True)]
+            yield {"entity": entity, "around": around, "terms": [dict(zip(("term", "start", "end"), x, strict=True)) for x in found]}
 
 
 SPANS = "array<struct<kind: int, start: int, end: int>>"

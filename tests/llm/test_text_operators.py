@@ -275,3 +275,12 @@ def test_copies_of_a_text_do_not_hide_disclosing_words(spark):
     found = {r.doc_id: r.terms for r in privacy.find_personal_data(frame(spark, texts)).collect()}
     assert all([texts[i][s.start : s.end] for s in found[i]] == ["Quillfeather"] for i in range(65))
     assert not any(found[i] for i in range(65, 265))
+
+
+def test_surroundings_are_whole_words():
+    link = "https://people.example.org/" + "x" * 300  # made up, as is the address
+    text = f"a Quillfeather é c {link} d <a.q@mail.example.org>, e {link} f g h i"
+    (found,) = privacy.mentions(text, privacy.find_entities(text))
+    got = sorted((t["start"], text[t["start"] : t["end"]]) for t in found["terms"])
+    assert [w for _, w in got] == ["Quillfeather", "é", "c", link, "d", "<", ">,", "e", link, "f", "g", "h"]
+    assert {t["term"] for t in found["terms"] if t["end"] - t["start"] > 300} == set(privacy._hash([link]))
