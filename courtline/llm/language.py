@@ -3,8 +3,8 @@
 Letters become 7-bit symbols: a-z, a hundred classes for all other letters, and one for
 the edge of a word. Each language has a model of a symbol after the two before it in
 the same word, counted over all its texts. A text belongs to the language whose model
-needs the fewest bits a symbol for it. A language's usual range of bits comes from a
-sample of its texts; a text beyond it is marked as not accepted.
+needs the fewest bits a symbol for it. A language's usual range of bits comes from all
+its texts, copies counting once; a text beyond it is marked as not accepted.
 
 Three symbols are a hash of 21 bits, so a model never has more than two million
 entries. They are kept in one sorted array for all languages.
@@ -27,8 +27,7 @@ UNKNOWN = "und"
 SYMBOLS, RUNS = 1 << 7, 1 << 21
 BLOCK_CHARS = 1 << 20
 MAX_HELD = 16
-CALIBRATION_TEXTS = 2000
-CALIBRATION_SHARE = 0.995
+USUAL_SHARE = 0.995
 #: Symbols that count in full towards the score; longer texts are not surer than this.
 SURE_LENGTH = 50
 
@@ -155,16 +154,10 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     names, runs, n = (table[c].to_numpy() for c in ("lang", "run", "n"))
     langs = sorted(set(names))
     models = LanguageModels(langs, {x: (runs[names == x], n[names == x].astype(float)) for x in langs})
-    # Hashes alone are sorted; then the texts up to the last one are fetched, each once.
-    hashed = rows.withColumn("hash", F.xxhash64("text"))
-    last = hashed.select("hash").distinct().orderBy("hash").limit(CALIBRATION_TEXTS).agg(F.max("hash")).first()[0]
-    sample = hashed.where(F.col("hash") <= F.lit(last)).groupBy("hash").agg(F.min(F.struct("lang", "text")).alias("row"))
-    sample = sample.orderBy("hash").select("row.*").toArrow()
-    known = np.array(sample["lang"].to_pylist(), object)
-    bits = np.array([b for _, _, b, _ in models.identify(sample["text"].to_pylist())])
-    for i, lang in enumerate(langs):
-        if (known == lang).any():
-            models.usual[i] = np.quantile(bits[known == lang], CALIBRATION_SHARE)
+    texts = identify_languages(rows, models).groupBy("lang", F.xxhash64("text")).agg(F.min("language.bits").alias("bits"))
+    # Its rank is at most a ten-thousandth of the texts off; up to 10,000 texts it is exact.
+    limits = dict(texts.groupBy("lang").agg(F.percentile_approx("bits", USUAL_SHARE, 10_000)).collect())
+    models.usual = np.array([limits[x] for x in langs])
     return models
 
 

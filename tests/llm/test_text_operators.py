@@ -284,3 +284,14 @@ def test_surroundings_are_whole_words():
     got = sorted((t["start"], text[t["start"] : t["end"]]) for t in found["terms"])
     assert [w for _, w in got] == ["Quillfeather", "é", "c", link, "d", "<", ">,", "e", link, "f", "g", "h"]
     assert {t["term"] for t in found["terms"] if t["end"] - t["start"] > 300} == set(privacy._hash([link]))
+
+
+def test_rare_languages_have_limits_from_all_their_texts(spark):
+    rng = random.Random(11)
+    rows = [(f"the river {' '.join(rng.choices(['which', 'with', 'thought'], k=3))} {chr(97 + i % 26)}{chr(97 + i // 26 % 26)}{chr(97 + i // 676)}", "en")
+            for i in range(15_000)]
+    rare = [" ".join(rng.choices(["schön", "nicht", "fluß", "straße", "über"], k=4)) for _ in range(12)]
+    models = language.fit_languages(spark.createDataFrame(rows + [(t, "de") for t in rare], "text string, lang string"))
+    found = list(models.identify(rare))
+    assert all(lang == "de" and accepted for lang, _, _, accepted in found)
+    assert models.usual[models.langs.index("de")] == max(bits for _, _, bits, _ in found)
