@@ -63,7 +63,8 @@ def without_keys(rows: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
     """
     dropped = stored(dropped.distinct(), "dropped")
     name = dropped.columns[0]
-    may_go = KeyFilter(dropped, name).may_have(F.col(key))
+    # Hashes of equal numbers differ between types.
+    may_go = KeyFilter(dropped, name).may_have(F.col(key).cast(dropped.schema[name].dataType))
     d = dropped.select(F.col(name).alias("dropped_key"))
     checked = rows.where(may_go).join(d, F.col(key) == F.col("dropped_key"), "left_anti")
     return rows.where(~may_go).union(checked)

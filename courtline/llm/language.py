@@ -13,7 +13,6 @@ entries. They are kept in one sorted array for all languages.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.llm.splits import in_part
+from courtline.llm.storage import shared_object
+from courtline.llm.words import Remembered
 from courtline.sources.tables import read_table
 
 UNKNOWN = "und"
@@ -32,14 +33,18 @@ USUAL_SHARE = 0.995
 SURE_LENGTH = 50
 
 
-@lru_cache(maxsize=1)
+_tables = Remembered()
+
+
 def symbol_table() -> np.ndarray:
     """The symbol of every code point; 0 for all but letters."""
     def symbol(code: int) -> int:
         letter = chr(code).lower()[0]
         return 0 if not letter.isalpha() else ord(letter) - 96 if letter.isascii() else 27 + ord(letter) * 40503 % 65521 % 100
 
-    return np.array([symbol(code) for code in range(0x110000)], np.uint8)
+    if "symbols" not in _tables:
+        _tables["symbols"] = np.array([symbol(code) for code in range(0x110000)], np.uint8)
+    return _tables["symbols"]
 
 
 def symbol_runs(texts: list[str]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -168,12 +173,12 @@ def identify_languages(docs: DataFrame, models: LanguageModels, text_col: str =
     share of the best language in the likelihood of ``SURE_LENGTH`` symbols. Equally likely
     languages go by name.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared = shared_object(docs.sparkSession, models)
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("bits", pa.float64()), ("accepted", pa.bool_())])
 
     @F.arrow_udf("lang string, score double, bits double, accepted boolean")
     def identify(texts: pa.Array) -> pa.Array:
-        found = shared.value.identify(texts.to_pylist())
+        found = shared().identify(texts.to_pylist())
         return pa.array([dict(zip(("lang", "score", "bits", "accepted"), x, strict=True)) for x in found], kind)
 
     return docs.withColumn(result, identify(F.coalesce(F.col(text_col), F.lit(""))))

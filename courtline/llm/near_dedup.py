@@ -193,10 +193,17 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                         min_percent: int = MIN_PERCENT) -> DataFrame:
-    """The rows of ``docs`` that are kept, with all their columns."""
-    return without_keys(docs, id_col, near_duplicates(docs, id_col, text_col, min_percent).where("not kept").select(id_col))
+def drop_near_duplicates(docs: DataFrame, text_col: str = "text", min_percent: int = MIN_PERCENT) -> DataFrame:
+    """The rows of ``docs`` that are kept, with all their columns.
+
+    Rows are told apart by their place in the table, of which the first of each group stays;
+    their ids may be of any type, null or repeated.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), row), "numbered")
+    texts = rows.select("number", F.col("row")[text_col].alias("text"))
+    dropped = near_duplicates(texts, "number", "text", min_percent).where("not kept").select("number")
+    return without_keys(rows, "number", dropped).select("row.*")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,24 +8,24 @@ gated layer learns from the document labels how much attention each passage gets
 the score comes from the weighted sum of the passages.
 
 The network is fitted with numpy on the driver, on at most ``MAX_LABELLED`` labelled
-documents chosen by a hash of their ids. Every document is then scored whole, in its
+documents and ``MAX_BYTES`` of their texts, chosen by a hash of their ids. Every document is then scored whole, in its
 own task. Null and empty texts count as one empty passage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.llm.splits import in_part
+from courtline.llm.storage import shared_object, stored
 from courtline.llm.words import text_blocks
 from courtline.sources.tables import read_table
 
 MAX_LABELLED = 6000
+MAX_BYTES = 64 << 20
 PASSAGE_BYTES = 400
 PAIRS = 384
 COUNTED = 128 + PAIRS
@@ -35,8 +35,8 @@ EPOCHS, BATCH, RATE = 30, 64, 3e-3
 THRESHOLD = 0.3
 
 
-def encode_passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(passage vectors, first passage of each text and the end) of a block of texts."""
+def count_characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(counts in each passage, bytes of its text, first passage of each text and the end)."""
     counts = np.maximum(1, -(-np.diff(offsets) // PASSAGE_BYTES))
     bounds = np.concatenate([[0], np.cumsum(counts)])
     sizes = np.diff(offsets)
@@ -45,10 +45,18 @@ def encode_passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     pair = (letter[:-1] * 131 + letter[1:]) * 40503 % 65521 % PAIRS
     seen = np.bincount(passage * COUNTED + letter, minlength=bounds[-1] * COUNTED)
     seen += np.bincount(passage[1:] * COUNTED + 128 + pair, minlength=bounds[-1] * COUNTED)
-    seen = seen.reshape(-1, COUNTED)
+    return seen.astype(np.uint16).reshape(-1, COUNTED), np.repeat(sizes, counts), bounds
+
+
+def passage_vectors(seen: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     variety = (seen > 0).sum(1) / np.sqrt(seen.sum(1) + 1) / 4
-    length = np.repeat(np.log1p(sizes), counts) / 8
-    return np.column_stack([np.sqrt(seen / PASSAGE_BYTES), variety, length]).astype(np.float32), bounds
+    return np.column_stack([np.sqrt(seen / PASSAGE_BYTES), variety, np.log1p(sizes) / 8]).astype(np.float32)
+
+
+def encode_passages(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(passage vectors, first passage of each text and the end) of a block of texts."""
+    seen, sizes, bounds = count_characters(data, offsets)
+    return passage_vectors(seen, sizes), bounds
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -90,16 +98,21 @@ class AttentionModel:
         return {"w": x.T @ to_input, "b": to_input.sum(0), "v": f["hidden"].T @ to_tanh, "u": f["hidden"].T @ to_gate,
                 "a": (f["tanh"] * f["gate"]).T @ to_raw, "c": f["pooled"].T @ error, "d": error.sum(keepdims=True)}
 
-    def fit(self, bags: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> AttentionModel:
-        """Adam on documents in a random order; without documents, all scores stay near one half."""
+    def fit(self, seen: np.ndarray, sizes: np.ndarray, bounds: np.ndarray, labels: np.ndarray, seed: int = 0) -> AttentionModel:
+        """Adam on documents in a random order; without documents, all scores stay near one half.
+
+        The passages of document i are ``bounds[i]:bounds[i + 1]``. Only counts are held; the
+        vectors of a batch are made when it is its turn.
+        """
         rng, step = np.random.default_rng(seed), 0
         first, second = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        for _ in range(EPOCHS if len(bags) else 0):
-            order = rng.permutation(len(bags))
+        for _ in range(EPOCHS if len(labels) else 0):
+            order = rng.permutation(len(labels))
             for i in range(0, len(order), BATCH):
                 chosen, step = order[i : i + BATCH], step + 1
-                bounds = np.concatenate([[0], np.cumsum([len(bags[j]) for j in chosen])])
-                found = self.gradients(np.concatenate([bags[j] for j in chosen]), bounds, labels[chosen])
+                places = np.concatenate([np.arange(bounds[j], bounds[j + 1]) for j in chosen])
+                ends = np.concatenate([[0], np.cumsum(np.diff(bounds)[chosen])])
+                found = self.gradients(passage_vectors(seen[places], sizes[places]), ends, labels[chosen])
                 for k, g in found.items():
                     first[k] = 0.9 * first[k] + 0.1 * g
                     second[k] = 0.999 * second[k] + 0.001 * g * g
@@ -108,13 +121,12 @@ class AttentionModel:
         return self
 
 
-def _encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        vectors = []
-        for _, data, offsets in text_blocks(batch["text"]):
-            x, bounds = encode_passages(data, offsets)
-            vectors += [x[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        yield pa.RecordBatch.from_arrays([pa.array(vectors, pa.binary()), batch["label"]], ["vectors", "label"])
+def counted_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``count_characters`` of a whole binary column, block by block."""
+    parts = [count_characters(data, offsets) for _, data, offsets in text_blocks(texts)]
+    starts = np.concatenate([[0], *(np.diff(p[2]) for p in parts)]).cumsum()
+    none = np.empty((0, COUNTED), np.uint16), np.empty(0, np.int64)
+    return np.concatenate([none[0], *(p[0] for p in parts)]), np.concatenate([none[1], *(p[1] for p in parts)]), starts
 
 
 def _bytes(text: Column) -> Column:
@@ -122,21 +134,26 @@ def _bytes(text: Column) -> Column:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                label_col: str = "quality", max_labelled: int = MAX_LABELLED) -> AttentionModel:
+                label_col: str = "quality", max_labelled: int = MAX_LABELLED,
+                max_bytes: int = MAX_BYTES) -> AttentionModel:
     """A model of ``labels`` (id and 0 or 1; null labels are left out) for the texts of ``docs``."""
     known = labels.where(F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("label"))
     chosen = known.orderBy(F.xxhash64("id"), "label").limit(max_labelled)
     texts = docs.select(F.col(id_col).alias("id"), _bytes(F.col(text_col)).alias("text"))
-    rows = texts.join(F.broadcast(chosen), "id").select("id", "text", "label")
-    found = rows.mapInArrow(_encoded, "vectors binary, label double").toArrow()
-    bags = [np.frombuffer(v.as_py(), np.float32).reshape(-1, FEATURES) for v in found["vectors"]]
-    order = sorted(range(len(bags)), key=lambda i: bags[i].tobytes()[:4096])  # the same for each run
-    return AttentionModel().fit([bags[i] for i in order], found["label"].to_numpy()[order])
+    rows = texts.join(F.broadcast(chosen), "id").select(
+        F.xxhash64("id").alias("order"), F.monotonically_increasing_id().alias("row"), "text", "label")
+    rows = stored(rows, "labelled")
+    upto = F.sum("size").over(Window.orderBy("order", "row"))
+    within = rows.select("order", "row", F.octet_length("text").alias("size")).withColumn("upto", upto).where(F.col("upto") <= max_bytes)
+    found = rows.join(F.broadcast(within.select("row")), "row").select("text", "label").toArrow()
+    found = found.sort_by([("text", "ascending"), ("label", "ascending")]).combine_chunks()  # the same for each run
+    texts = pa.concat_arrays(found["text"].chunks) if len(found) else pa.array([], pa.binary())
+    return AttentionModel().fit(*counted_texts(texts), found["label"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: AttentionModel, text_col: str = "text", result: str = "quality") -> DataFrame:
     """Adds ``result``: score, passages and attention, the weight of the passage that counts most."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = shared_object(docs.sparkSession, model)
     kind = pa.struct([("score", pa.float64()), ("passages", pa.int64()), ("attention", pa.float64())])
 
     @F.arrow_udf("score double, passages long, attention double")
@@ -144,7 +161,7 @@ def score_quality(docs: DataFrame, model: AttentionModel, text_col: str = "text"
         out = []
         for _, data, offsets in text_blocks(texts):
             x, bounds = encode_passages(data, offsets)
-            f = shared.value.forward(x, bounds)
+            f = shared().forward(x, bounds)
             most = np.maximum.reduceat(f["attention"], bounds[:-1])
             out.append(pa.StructArray.from_arrays([pa.array(f["score"].astype(float)), pa.array(np.diff(bounds)),
                                                    pa.array(most.astype(float))], fields=list(kind)))

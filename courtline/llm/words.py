@@ -37,7 +37,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_powers: dict[int, np.ndarray] = {}
+class Remembered(dict):
+    """Tables that a process has worked out; functions sent to workers take none along."""
+
+    def __reduce__(self):
+        return Remembered, ()
+
+
+_powers = Remembered()
 
 
 def _power(base: int, n: int) -> np.ndarray:

@@ -84,6 +84,30 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert near_dedup.near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("ids", [[1, 2, 3], [5, 5, 5], [None, None, None]])
+def test_near_copies_go_whatever_their_ids(spark, texts, ids):
+    rows = list(zip(ids, [texts[0], texts[12], texts[5]], strict=True))  # the second is a near copy of the first
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id int, text string"))
+    assert sorted(r.text for r in kept.collect()) == sorted([texts[0], texts[5]])
+
+
+def test_labelled_texts_stay_within_their_bound(spark):
+    docs = spark.createDataFrame([(i, "x" * 1000) for i in range(50)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(50)], "doc_id long, quality int")
+    seen = []
+
+    class Model(quality.AttentionModel):
+        def fit(self, counts, sizes, bounds, marks):
+            seen.append(len(marks))
+            return self
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(quality, "AttentionModel", Model)
+        quality.fit_quality(docs, labels)
+        quality.fit_quality(docs, labels, max_bytes=10_500)
+    assert seen == [50, 10]
+
+
 def test_groups_in_blocks_keep_every_link(spark, monkeypatch):
     """Chains of copies that each differ a little from the last stay whole when dealt over many tasks."""
     start = [f"a{i}" for i in range(100)]
