@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -121,12 +122,17 @@ class AttentionModel:
         return self
 
 
-def counted_texts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``count_characters`` of a whole binary column, block by block."""
-    parts = [count_characters(data, offsets) for _, data, offsets in text_blocks(texts)]
-    starts = np.concatenate([[0], *(np.diff(p[2]) for p in parts)]).cumsum()
-    none = np.empty((0, COUNTED), np.uint16), np.empty(0, np.int64)
-    return np.concatenate([none[0], *(p[0] for p in parts)]), np.concatenate([none[1], *(p[1] for p in parts)]), starts
+def counted_texts(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``count_characters`` of a whole binary column, in one array filled block by block."""
+    lengths = pc.binary_length(texts).to_numpy()
+    bounds = np.concatenate([[0], np.cumsum(np.maximum(1, -(-lengths // PASSAGE_BYTES)))]).astype(np.int64)
+    seen, sizes, at = np.empty((bounds[-1], COUNTED), np.uint16), np.empty(bounds[-1], np.int64), 0
+    for chunk in texts.chunks:
+        for _, data, offsets in text_blocks(chunk):
+            found = count_characters(data, offsets)
+            end = at + len(found[1])
+            seen[at:end], sizes[at:end], at = found[0], found[1], end
+    return seen, sizes, bounds
 
 
 def _bytes(text: Column) -> Column:
@@ -146,9 +152,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     upto = F.sum("size").over(Window.orderBy("order", "row"))
     within = rows.select("order", "row", F.octet_length("text").alias("size")).withColumn("upto", upto).where(F.col("upto") <= max_bytes)
     found = rows.join(F.broadcast(within.select("row")), "row").select("text", "label").toArrow()
-    found = found.sort_by([("text", "ascending"), ("label", "ascending")]).combine_chunks()  # the same for each run
-    texts = pa.concat_arrays(found["text"].chunks) if len(found) else pa.array([], pa.binary())
-    return AttentionModel().fit(*counted_texts(texts), found["label"].to_numpy())
+    found = found.sort_by([("text", "ascending"), ("label", "ascending")])  # the same for each run
+    counts, marks = counted_texts(found["text"]), found["label"].to_numpy()
+    del found  # the texts make room for the training
+    return AttentionModel().fit(*counts, marks)
 
 
 def score_quality(docs: DataFrame, model: AttentionModel, text_col: str = "text", result: str = "quality") -> DataFrame:
