@@ -4,11 +4,11 @@ Each series (a player-season's points in game order) is one group of a per-group
 pandas function; a season is a few dozen games, so every group is small and
 the number of groups, not their size, grows with the data.
 
-Estimation is the Hannan-Rissanen two-stage regression (Hannan and Rissanen
+Estimation starts from the Hannan-Rissanen two-stage regression (Hannan and Rissanen
 1982): a long autoregression estimates the innovations, then least squares of
 the (differenced) series on its own lags and the lagged innovations gives the
-AR and MA coefficients. The innovation variance is the conditional sum of
-squares of the fitted model; AIC uses the Gaussian likelihood of those
+AR and MA coefficients. Gauss-Newton steps then lower the conditional sum of squares
+among stationary and invertible models. AIC uses the Gaussian likelihood of the
 residuals, all orders scored on the same observations. Interval half-widths
 come from the psi-weights of the integrated model.
 """
@@ -34,19 +34,54 @@ def _lagmat(x: np.ndarray, lags: int, start: int) -> np.ndarray:
     return np.column_stack([x[start - k:len(x) - k] for k in range(1, lags + 1)]) if lags else np.empty((len(x) - start, 0))
 
 
-def _css_residuals(w, c, phi, theta):
-    p, q = len(phi), len(theta)
-    e = np.zeros(len(w))
-    for t in range(len(w)):
-        pred = c
-        for i in range(p):
-            if t - 1 - i >= 0:
-                pred += phi[i] * w[t - 1 - i]
-        for j in range(q):
-            if t - 1 - j >= 0:
-                pred += theta[j] * e[t - 1 - j]
-        e[t] = w[t] - pred if t >= p else 0.0
-    return e
+def _filter(theta: np.ndarray, n: int) -> np.ndarray:
+    """The matrix that turns innovations into what the lagged series leaves unexplained."""
+    return sum((t * np.eye(n, k=-j) for j, t in enumerate(theta, 1)), np.eye(n))
+
+
+def _residuals(w: np.ndarray, x: np.ndarray, beta: np.ndarray, q: int) -> np.ndarray:
+    """Innovations from the first row of ``x`` on; those before it count as zero.
+
+    ``x`` holds the constant and the lagged series, ``beta`` their coefficients and q more for
+    the lagged innovations.
+    """
+    k = len(beta) - q
+    return np.linalg.solve(_filter(beta[k:], len(x)), w[-len(x):] - x @ beta[:k])
+
+
+def _refine(w: np.ndarray, x: np.ndarray, beta: np.ndarray, const: int, q: int, first: int, steps: int = 12) -> np.ndarray:
+    """Gauss-Newton steps that lower the sum of squares of the residuals from ``first`` on.
+
+    A step is halved until the sum falls and the model stays stationary and invertible;
+    without such a step the coefficients are final.
+    """
+    k = len(beta) - q
+    e = _residuals(w, x, beta, q)
+    for _ in range(steps):
+        lagged = np.column_stack([np.concatenate([np.zeros(j), e[:-j]]) for j in range(1, q + 1)]) if q else np.empty((len(e), 0))
+        slopes = np.linalg.solve(_filter(beta[k:], len(e)), np.column_stack([x, lagged]))
+        step, least = np.linalg.lstsq(slopes[first:], e[first:], rcond=None)[0], e[first:] @ e[first:]
+        for size in 0.5 ** np.arange(8):
+            moved = beta + size * step
+            tried = _residuals(w, x, moved, q)
+            if tried[first:] @ tried[first:] < least and _stable(moved[const:k]) and _stable(-moved[k:]):
+                break
+        else:
+            return beta
+        beta, e = moved, tried
+        if e[first:] @ e[first:] > least * (1 - 1e-6):
+            return beta
+    return beta
+
+
+def _stabilized(coefs: np.ndarray) -> np.ndarray:
+    """The coefficients with their roots drawn outwards until all are outside the unit circle."""
+    powers = np.arange(1, len(coefs) + 1)
+    for _ in range(40):
+        if _stable(coefs):
+            return coefs
+        coefs = coefs * 0.9**powers
+    return np.zeros(len(coefs))
 
 
 def _stable(coefs) -> bool:
@@ -75,11 +110,11 @@ def fit_stable(y: np.ndarray, order: tuple[int, int, int]):
     return None
 
 
-def fit_arima(y: np.ndarray, p: int, d: int, q: int, score_from: int | None = None):
-    """Hannan-Rissanen ARIMA(p, d, q) fit; a constant only when d = 0.
+def fit_arima(y: np.ndarray, p: int, d: int, q: int, score_from: int | None = None, refine: bool = True):
+    """Conditional least-squares ARIMA(p, d, q) fit; a constant only when d = 0.
 
-    Returns a dict with coefficients, sigma2, aic and a status, or None when
-    the series is too short for the order.
+    Without ``refine``, the estimates of the two regressions are final. Returns a dict with
+    coefficients, sigma2, aic and a status, or None when the series is too short for the order.
     """
     y = np.asarray(y, float)
     w = np.diff(y, n=d) if d else y.copy()
@@ -115,13 +150,15 @@ def fit_arima(y: np.ndarray, p: int, d: int, q: int, score_from: int | None = No
         beta = np.linalg.lstsq(xreg, w[start:], rcond=None)[0]
     else:
         beta = np.empty(0)
-    i = 0
-    c = float(beta[0]) if const else 0.0
-    i += 1 if const else 0
-    phi = beta[i:i + p]
-    theta = beta[i + p:i + p + q]
-    e = _css_residuals(w, c, phi, theta)
+    i = int(const)
+    if refine:
+        beta = np.concatenate([beta[:i], _stabilized(beta[i:i + p]), -_stabilized(-beta[i + p:])])
     first = max(p, q) if score_from is None else max(score_from - d, max(p, q))
+    x = np.column_stack([np.ones((n - p, i)), _lagmat(w, p, p)])
+    if refine and len(beta):
+        beta = _refine(w, x, beta, i, q, first - p)
+    e = np.concatenate([np.zeros(p), _residuals(w, x, beta, q)])
+    c, phi, theta = float(beta[0]) if const else 0.0, beta[i:i + p], beta[i + p:]
     used = e[first:]
     if len(used) < 2:
         return None
@@ -131,9 +168,9 @@ def fit_arima(y: np.ndarray, p: int, d: int, q: int, score_from: int | None = No
     likely = max(float(np.mean(used ** 2)), 1e-12)
     if not np.isfinite(likely):
         return None
-    # Parameters take up degrees of freedom, and small samples a larger penalty (AICc).
+    # Parameters take up degrees of freedom.
     sigma2 = likely * nobs / (nobs - k_params)
-    aic = nobs * (math.log(2 * math.pi * likely) + 1.0) + 2 * k + 2 * k * (k + 1) / (nobs - k - 1)
+    aic = nobs * (math.log(2 * math.pi * likely) + 1.0) + 2 * k
     status = "ok" if _stable(phi) and _stable(-np.asarray(theta)) else "unstable"
     return {"p": p, "d": d, "q": q, "c": c, "phi": phi, "theta": theta, "e": e, "w": w, "y": y,
             "sigma2": sigma2, "dof": nobs - k_params, "aic": aic, "status": status}
@@ -183,9 +220,11 @@ def forecast(fit: dict, steps: int, level: float):
 
 
 def search_order(y: np.ndarray):
-    """The stable fit of lowest AIC over p 0-3, d 0-1, q 0-3, all scored on the same observations.
+    """The stable model of lowest AIC over p 0-3, d 0-1, q 0-3, all scored on the same observations.
 
-    Falls back to simpler orders on all observations when none of these is stable.
+    Orders are compared by their regression estimates, and only the chosen one is refined,
+    on all observations; refining each of them lets long orders fit the noise of short series.
+    Falls back to simpler orders when none of these is stable.
     """
     best = None
     score_from = 3 + 1 + 3
@@ -193,14 +232,17 @@ def search_order(y: np.ndarray):
         for d in range(2):
             for q in range(4):
                 try:
-                    f = fit_arima(y, p, d, q, score_from)
+                    f = fit_arima(y, p, d, q, score_from, refine=False)
                 except (np.linalg.LinAlgError, ValueError, FloatingPointError):
                     f = None
                 if f is None or f["status"] != "ok":
                     continue
                 if best is None or f["aic"] < best["aic"]:
                     best = f
-    return best if best is not None else fit_stable(y, (1, 0, 1))
+    if best is None:
+        return fit_stable(y, (1, 0, 1))
+    refined = fit_arima(y, best["p"], best["d"], best["q"])
+    return best if refined is None else refined | {"aic": best["aic"]}
 
 
 FORECAST_SCHEMA = ("season bigint, player_id string, p int, d int, q int, aic double, status string, "

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from courtline.functions.distributions import normal_quantile
+from courtline.models.bootstrap import resampled_moments
 from courtline.models import frame as fr
 from courtline.models import linear as lin
 from courtline.models.neighbors import knn_predict as _knn
@@ -348,6 +349,25 @@ def prediction_sensitivity(spark: SparkSession, data_dir: str, draws: int = 500,
     ).join(sigma_scenarios(spark, data_dir, prep), "offset").select("offset", "prediction", "low", "high")
 
 
+def scenario_intervals(spark: SparkSession, data_dir: str, draws: int = 500, seed: int = 42) -> DataFrame:
+    """Predictions of the five profiles with 95% intervals from models refitted on resampled training rows.
+
+    The profiles stay as they are; each resample gives a model and a prediction for each of them.
+    """
+    prep = Prepared(spark, data_dir)
+    m, sd = _profiles(prep)
+    b0, b = _linear_fit(prep)
+    means, scales = (np.array([prep.params[c][i] for c in FEATURES]) for i in range(2))
+    profiles = np.array([(m + c * sd - means) / scales for c in OFFSETS])
+    fits = [lin.solve_ols(mo) for mo in resampled_moments(prep.train_std(), FEATURES, KEY, draws, seed=seed) if mo.n > 0]
+    found = np.array([a0 + profiles @ a for a0, a in fits])
+    if not len(found):
+        return spark.createDataFrame([], "offset double, prediction double, low double, high double")
+    low, high = np.percentile(found, [2.5, 97.5], axis=0)
+    rows = [(c, float(b0 + x @ b), float(lo), float(hi)) for c, x, lo, hi in zip(OFFSETS, profiles, low, high)]
+    return spark.createDataFrame(rows, "offset double, prediction double, low double, high double")
+
+
 DEFAULT_WHAT_IF = [
     ("hot_shooting", "pts_lag1", 25.0),
     ("hot_shooting", "gs_lag1", 22.0),

@@ -23,6 +23,7 @@ from courtline.models import mllib as ml
 from courtline.models import treeshap
 from courtline.models.mutual_info import top_mutual_information
 from courtline.models.neighbors import knn_predict
+from courtline.models.shapley import shapley_values
 from courtline.plans import loading as ld
 from courtline.plans.box import feature_columns
 from courtline.plans.modelling import KEY, Prepared, _train, metrics_of, value_grid
@@ -71,7 +72,7 @@ def fit_boosted(spark: SparkSession, data_dir: str, early_stopping: bool = True)
 
 
 def fit_boosted_deep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted trees of depth 4 that stop growing when the held-out last part of each series gains nothing."""
+    """Boosted trees of depth 4, as many as predict the held-out last part of each series best."""
     prep = Prepared(spark, data_dir)
     flagged = _validation_flag(prep)
     model = ml.fit_boosted(flagged, FEATURES, depth=4, validation_col="is_val")
@@ -88,6 +89,18 @@ def fit_kernel(spark: SparkSession, data_dir: str, c: float = 10.0, components:
     return _predict(model, prep.std, "kernel").withColumn("gamma", F.lit(gamma))
 
 
+def explain_any_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shapley values of the linear and the kernel model for every test row, from their predictions alone."""
+    prep = Prepared(spark, data_dir)
+    b0, b = lin.solve_ols(lin.total(prep.fold_moments))
+    model, gamma = ml.fit_kernel(prep.train_std(), FEATURES)
+    kernel = ml.kernel_prediction(model, len(FEATURES), gamma)
+    test = prep.std.where(F.col("split") == "test")
+    parts = [shapley_values(test, predict, FEATURES, [0.0] * len(FEATURES), KEY).select(F.lit(name).alias("model"), "*")
+             for name, predict in (("linear", lambda x: b0 + x @ b), ("kernel", kernel))]
+    return parts[0].unionByName(parts[1])
+
+
 STACK_BASES = ["p_ridge", "p_forest", "p_boosted"]
 
 
