@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.functions import metrics as m
+from courtline.models.similar import nearest_profiles, standard_scores
 from courtline.operators import aggregates as agg
 from courtline.operators import lookup
 from courtline.operators import series as s
 from courtline.operators.league import club_labels as _club_labels
 from courtline.plans import loading as ld
 from courtline.sources import boxscores as bx
-from courtline.sources.tables import output_path, read_table
+from courtline.sources.tables import output_path, read_table, shared_dir
 
 SERIES_COLS = ["season", "player_id", "game_id"]
 GAME_KEY = ["game_id", "team", "player_id"]
@@ -200,6 +201,16 @@ def player_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.player_kpis(s.with_game_metrics(ld.played_box(spark, data_dir)))
 
 
+PROFILE = ["pts", "reb", "ast", "pir", "game_score", "fg_pct", "ts_pct"]
+
+
+def similar_players(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` player-seasons of other players that are most like each player-season."""
+    shared_dir(spark)
+    profiles = player_kpis(spark, data_dir).dropna().select("season", "player_id", *PROFILE).checkpoint()
+    return nearest_profiles(standard_scores(profiles, PROFILE), PROFILE, k=k)
+
+
 def player_careers(spark: SparkSession, data_dir: str) -> DataFrame:
     played = s.with_game_metrics(ld.played_box(spark, data_dir))
     return agg.player_careers(played, read_table(spark, data_dir, "players"))

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators import league as lg
+from courtline.operators import previews
+from courtline.operators.factors import winning_factors as _winning_factors
 from courtline.operators.log_features import log_features
 from courtline.operators.ratings import team_ratings as _team_ratings
 from courtline.plans import loading as ld
@@ -66,6 +68,22 @@ def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return _team_ratings(ld.results(spark, data_dir))
 
 
+def match_previews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both clubs' standing, record, form and rest before every game on the schedule."""
+    return previews.match_previews(ld.results(spark, data_dir), ld.games_current(spark, data_dir))
+
+
+def season_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected wins and title chances in every unfinished league-season."""
+    results = ld.results(spark, data_dir)
+    return previews.season_outlook(results, ld.games_current(spark, data_dir), _team_ratings(results))
+
+
+def winning_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each of the Four Factors tells about winning in each league."""
+    return _winning_factors(ld.clean_box(spark, data_dir), ld.results(spark, data_dir))
+
+
 def reconcile_game_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-check of the schedule, box-score and period-score feeds for every club of every game."""
     return lg.reconcile_feeds(read_table(spark, data_dir, "games"), ld.clean_box(spark, data_dir),
