@@ -7,27 +7,30 @@ word how long a run of words, ending there, some item contains. Runs of a window
 length or more are marked.
 
 Words that no item has end every run, so only stretches of known words that are long
-enough for a window go through the automaton. Tasks get the items as word hashes, 8
-bytes a word and at most ``BENCHMARK_WORDS`` of them, and hold one automaton of at most
-``AUTOMATON_WORDS`` words (or one item) at a time.
+enough for a window go through the automaton. A task gets the items as word hashes, 8
+bytes a word, and builds one automaton of at most ``AUTOMATON_WORDS`` words (or one item).
+A larger benchmark is gone through in parts of that size: each part takes a pass over the
+texts that keeps hits only, and the hits of all parts are united.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtline.llm.storage import stored
 from courtline.llm.words import ALPHANUMERIC, words_of_texts
 from courtline.sources.tables import read_table
 
 WINDOW = 13
 MIN_PERCENT = 5
 AUTOMATON_WORDS = 200_000
-BENCHMARK_WORDS = 20_000_000
 #: The characters of words and all others.
 WORD, NO_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
@@ -141,56 +144,85 @@ class Matcher:
         return hit, items
 
 
-def _items(benchmark: DataFrame, id_col: str, text_col: str) -> list[list[tuple[int, np.ndarray]]]:
-    """The items' word hashes, in lists of at most ``AUTOMATON_WORDS`` words or one item."""
+#: Stands for items without an id: they mark words and are in no list of items.
+NO_ID = None
+
+
+def _parts(benchmark: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple[int | None, np.ndarray]]]:
+    """The items' word hashes, in lists of at most ``AUTOMATON_WORDS`` words or one item; at least one list."""
     rows = benchmark.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("binary").alias("text"))
-    lists, size, total = [[]], 0, 0
-    for row in rows.where("id is not null and text is not null").toLocalIterator():
+    part, size = [], 0
+    for row in rows.where("text is not null").toLocalIterator():
         words = next(words_of_texts(pa.array([bytes(row["text"])], pa.binary()), ALPHANUMERIC))
-        if lists[-1] and size + len(words) > AUTOMATON_WORDS:
-            lists.append([])
-            size = 0
-        lists[-1].append((row["id"], words))
+        if part and size + len(words) > AUTOMATON_WORDS:
+            yield part
+            part, size = [], 0
+        part.append((row["id"], words))
         size += len(words)
-        total += len(words)
-        if total > BENCHMARK_WORDS:
-            raise ValueError(f"the benchmark has over {BENCHMARK_WORDS} words; check the texts against parts of it")
-    return lists
+    yield part
+
+
+SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
+HITS = "n_words long, n_hit long, spans array<struct<start: long, end: long>>, items array<long>"
+
+
+def _hits(hit: np.ndarray, items: set[int | None]) -> dict:
+    spans = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]))).reshape(-1, 2).tolist()
+    return {"n_words": len(hit), "n_hit": int(hit.sum()), "items": sorted(items - {NO_ID}), "spans": [{"start": a, "end": b} for a, b in spans]}
+
+
+HITS_TYPE = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("spans", pa.list_(SPAN)), ("items", pa.list_(pa.int64()))])
+
+
+def _part_hits(spark: SparkSession, part: list[tuple[int | None, np.ndarray]], text: Column, window: int) -> Column:
+    """The hits of one part of a benchmark in each text."""
+    shared = spark.sparkContext.broadcast(part)
+    built = []  # the task's automaton
+
+    @F.arrow_udf(HITS)
+    def find(texts: pa.Array) -> pa.Array:
+        if not built:
+            built.append(Matcher(shared.value, window))
+        return pa.array([_hits(*built[0].match(words)) for words in words_of_texts(texts, ALPHANUMERIC)], HITS_TYPE)
+
+    return find(F.coalesce(text, F.lit("")).cast("binary"))
+
+
+def _united(found: pa.Array) -> pa.Array:
+    """The hits of all parts of a benchmark in each text, as one."""
+    out = []
+    for parts in found.to_pylist():
+        hit = np.zeros(parts[0]["n_words"], bool)
+        for part in parts:
+            for span in part["spans"]:
+                hit[span["start"] : span["end"]] = True
+        out.append(_hits(hit, {i for part in parts for i in part["items"]}))
+    return pa.array(out, HITS_TYPE)
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_id_col: str = "item_id",
                    item_text_col: str = "text", window: int = WINDOW, result: str = "hits") -> DataFrame:
     """Adds a struct ``result`` to ``docs``: n_words, n_hit, spans of marked words and items.
 
-    ``items`` are the ids of items with a window in the text. Null and empty texts have
-    no words; benchmark rows without an id or words match nothing. In spans, words count
-    from 0 and the end is not included.
+    ``items`` are the ids of items with a window in the text; items without an id mark words
+    only. Null and empty texts have no words; benchmark rows without words match nothing. In
+    spans, words count from 0 and the end is not included.
     """
-    lists = docs.sparkSession.sparkContext.broadcast(_items(benchmark, item_id_col, item_text_col))
-    span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-    kind = pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("spans", pa.list_(span)), ("items", pa.list_(pa.int64()))])
-
-    only = []  # a task's automaton, if there is one for all items
-
-    @F.arrow_udf("n_words long, n_hit long, spans array<struct<start: long, end: long>>, items array<long>")
-    def find(texts: pa.Array) -> pa.Array:
-        if len(lists.value) == 1 and not only:
-            only.append(Matcher(lists.value[0], window))
-        hits, items = [], [set() for _ in texts]
-        for matcher in only or (Matcher(part, window) for part in lists.value):
-            for i, words in enumerate(words_of_texts(texts, ALPHANUMERIC)):
-                hit, found = matcher.match(words)
-                items[i] |= found
-                if i < len(hits):
-                    hits[i] |= hit
-                else:
-                    hits.append(hit)
-        spans = [np.flatnonzero(np.diff(np.concatenate([[False], h, [False]]))).reshape(-1, 2).tolist() for h in hits]
-        return pa.array([{"n_words": len(h), "n_hit": int(h.sum()), "items": sorted(i),
-                          "spans": [{"start": a, "end": b} for a, b in s]}
-                         for h, i, s in zip(hits, items, spans, strict=True)], kind)
-
-    return docs.withColumn(result, find(F.coalesce(F.col(text_col), F.lit("")).cast("binary")))
+    spark, parts = docs.sparkSession, _parts(benchmark, item_id_col, item_text_col)
+    part, more = next(parts), next(parts, None)
+    if more is None:
+        return docs.withColumn(result, _part_hits(spark, part, F.col(text_col), window))
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != result]).alias("row")
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("number"), row), "numbered")
+    text = F.col("row")[text_col]
+    rows = rows.withColumn("first", _part_hits(spark, part, text, window))
+    later = [stored(rows.select("number", _part_hits(spark, p, text, window).alias("hits")).where("hits.n_hit > 0"), "part-hits")
+             for p in chain([more], parts)]
+    others = reduce(DataFrame.union, later).groupBy("number").agg(F.collect_list("hits").alias("others"))
+    found = rows.join(others, "number", "left")
+    hits = F.when(F.col("others").isNull(), F.col("first")).otherwise(
+        F.arrow_udf(_united, HITS)(F.concat(F.array("first"), F.coalesce("others", F.array()))))
+    return found.select("row.*", hits.alias(result))
 
 
 def contaminated(hits: Column, min_percent: int = MIN_PERCENT) -> Column:

@@ -164,6 +164,15 @@ def test_benchmark_hits_equal_window_search(spark, monkeypatch):
             assert (r.hits.n_words, r.hits.n_hit, r.hits["items"]) == (len(text), len(hit), sorted(seen))
 
 
+@pytest.mark.parametrize("limit", [1, 200_000])
+def test_items_without_an_id_mark_words(spark, monkeypatch, limit):
+    monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", limit)
+    benchmark = spark.createDataFrame([(None, "one two three"), (4, "five six")], "item_id long, text string")
+    docs = spark.createDataFrame([("One, two, three: four five six", 1), ("none", 2)], "text string, hits int")
+    rows = [r.hits for r in decontamination.benchmark_hits(docs, benchmark).orderBy("text").collect()]
+    assert [(r.n_words, r.n_hit, r["items"]) for r in rows] == [(6, 5, [4]), (1, 0, [])]
+
+
 def test_passages_are_cut_and_contaminated_texts_dropped(spark):
     item = " ".join(f"q{i}" for i in range(15))
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
