@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtline.operators import league as lg
+from courtline.operators.aggregates import team_season_stats
 from courtline.operators import previews
 from courtline.operators.factors import winning_factors as _winning_factors
 from courtline.operators.log_features import log_features
 from courtline.operators.ratings import team_ratings as _team_ratings
 from courtline.plans import loading as ld
-from courtline.plans.box import team_season_stats
 from courtline.sources.boxscores import write_by_season
 from courtline.sources.game_logs import ingest_game_logs as _ingest_game_logs
 from courtline.sources.game_logs import played_lines
-from courtline.sources.tables import output_path, read_table
+from courtline.sources.tables import output_path, read_table, shared_dir
 
 GAME_COLUMNS = ["game_id", "league_id", "season", "round_no", "game_ts", "home_team", "away_team",
                 "venue", "attendance", "status", "updated_at"]
@@ -96,8 +96,10 @@ def game_log_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def team_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    standings = lg.league_standings(ld.results(spark, data_dir), round_no=None)
-    return lg.team_overview(team_season_stats(spark, data_dir), standings)
+    shared_dir(spark)
+    clean = ld.clean_box(spark, data_dir).checkpoint()
+    standings = lg.league_standings(lg.game_results(clean, read_table(spark, data_dir, "games")), round_no=None)
+    return lg.team_overview(team_season_stats(clean), standings)
 
 
 def report_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,10 +186,11 @@ def with_row_index(df: DataFrame, order: list[str], name: str = "i") -> DataFram
 
     The rows are range-partitioned and sorted; each row's position is its rank
     within its partition plus the row counts of the earlier partitions, which
-    are a handful of numbers (one per partition).
+    are a handful of numbers (one per partition). The partitioned rows are
+    checkpointed, so that counts and ranks see the same partitions.
     """
     sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    part = sorted_df.withColumn("_part", F.spark_partition_id())
+    part = sorted_df.withColumn("_part", F.spark_partition_id()).checkpoint()
     counts = part.groupBy("_part").agg(F.count(F.lit(1)).alias("_cnt"))
     offsets = counts.withColumn(
         "_off", F.coalesce(F.sum("_cnt").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),

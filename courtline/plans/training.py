@@ -24,6 +24,7 @@ from courtline.models import treeshap
 from courtline.models.mutual_info import top_mutual_information
 from courtline.models.neighbors import knn_predict
 from courtline.models.shapley import shapley_values
+from courtline.models.tuning import compare_settings
 from courtline.plans import loading as ld
 from courtline.plans.box import feature_columns
 from courtline.plans.modelling import KEY, Prepared, _train, metrics_of, value_grid
@@ -89,6 +90,13 @@ def fit_kernel(spark: SparkSession, data_dir: str, c: float = 10.0, components:
     return _predict(model, prep.std, "kernel").withColumn("gamma", F.lit(gamma))
 
 
+def tune_model_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-validated error of each setting of the neighbour and kernel models, and the best of each."""
+    folds = fr.expanding_cv_folds(_train(Prepared(spark, data_dir).frame)).checkpoint()
+    return spark.createDataFrame(compare_settings(folds, FEATURES),
+                                 "family string, setting string, rmse_mean double, rmse_std double, chosen boolean")
+
+
 def explain_any_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shapley values of the linear and the kernel model for every test row, from their predictions alone."""
     prep = Prepared(spark, data_dir)
