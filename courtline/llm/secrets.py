@@ -12,6 +12,7 @@ matches and of the text between them.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,37 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 MIN_RATIO = 0.5
 #: Observations that the frequency of single characters counts as.
 PRIOR = 200
+#: Numbers that are summed up one after another before the next block starts.
+BLOCK = 64
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, start: Column) -> Column:
+    """The sums of ``start`` and the values up to each one; copies what it has for each value."""
+    first = F.struct(start.alias("at"), F.array().cast("array<int>").alias("sums"))
+    return F.aggregate(values, first, lambda done, x: F.struct(
+        (done["at"] + x).alias("at"), F.concat(done["sums"], F.array(done["at"] + x)).alias("sums")), lambda done: done["sums"])
+
+
+def _running_totals(numbers: Column) -> Column:
+    """The sum up to each element of an array of integers, in blocks so that long ones take no longer an element."""
+    def total(block: Column) -> Column:
+        return F.aggregate(block, F.lit(0), lambda done, x: done + x)
+
+    def summed(blocks: Column) -> Column:
+        ends = _running(F.transform(blocks, total), F.lit(0))
+        return F.flatten(F.zip_with(blocks, ends, lambda block, end: _running(block, end - total(block))))
+
+    def cut(n: Column) -> Column:
+        places = F.sequence(F.lit(0), F.floor((F.size(n) - 1) / BLOCK).cast("int"))
+        return F.when(F.size(n) > 0, F.transform(places, lambda i: F.slice(n, i * BLOCK + 1, F.lit(BLOCK)))).otherwise(
+            F.array().cast("array<array<int>>"))
+
+    return _once(_once(numbers, cut), summed)
 
 
 def find_spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 1) -> Column:
@@ -45,16 +77,15 @@ def find_spans(text: Column, kind: str, pattern: str, group: int = 0, least: int
                        lambda whole, value: F.struct(F.char_length(whole).alias("n"), value.alias("value")))
     kind_of_span = "array<struct<start: int, rank: int, kind: string, end: int, value: string>>"
 
-    def add(done: Column, x: Column) -> Column:
-        start = done["at"] + x["gap"]
-        end = start + F.coalesce(x["match"]["n"], F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"),
-                        x["match"]["value"].alias("value"))
-        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+    def placed(m: Column) -> Column:
+        # The last gap has no match behind it.
+        gaps = F.slice(m["gaps"], F.lit(1), F.size(m["found"]))
+        ends = _running_totals(F.zip_with(gaps, m["found"], lambda gap, match: gap + match["n"]))
+        return F.zip_with(ends, m["found"], lambda end, match: F.struct(
+            (end - match["n"]).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"), end.alias("end"),
+            match["value"].alias("value")))
 
-    parts = F.zip_with(gaps, found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind_of_span).alias("spans"))
-    spans = F.aggregate(parts, start, add, lambda done: done["spans"])
+    spans = _once(F.struct(gaps.alias("gaps"), found.alias("found")), placed)
     enough = F.filter(spans, lambda s: F.char_length(s["value"]) >= least)
     return F.when(text.rlike(pattern), enough).otherwise(F.array().cast(kind_of_span))
 

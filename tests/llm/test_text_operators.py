@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -328,3 +329,21 @@ def test_rare_languages_have_limits_from_all_their_texts(spark):
     found = list(models.identify(rare))
     assert all(lang == "de" and accepted for lang, _, _, accepted in found)
     assert models.usual[models.langs.index("de")] == max(bits for _, _, bits, _ in found)
+
+
+def test_secret_positions_match_plain_regular_expressions(spark):
+    """Random texts, one of them with thousands of matches, against Python's own search; all strings are made up."""
+    rng = random.Random(5)
+    pieces = ["token=", "api_key : '", "abc", "deadbeef" * 3, "AKIA" + "Z9" * 9, " ", "\n", "é", "😀", "x1", "Secret:", "0" * 23, "zz-"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(40))) for _ in range(300)] + ["".join(rng.choices(pieces, k=9000)), ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [(s["kind"], s["start"], s["end"]) for s in r.known]
+           for r in rows.select("doc_id", secrets.known_secrets(F.col("text")).alias("known")).collect()}
+    patterns = {
+        "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 1, 6),
+        "access": (r"AKIA[A-Z0-9]+", 0, 20), "hex": (r"[0-9a-f]+", 0, 24)}
+    for i, text in enumerate(texts):
+        want = [(m.start(), rank, kind, m.end()) for rank, (kind, (pattern, group, least)) in enumerate(patterns.items())
+                for m in re.finditer(pattern, text) if len(m[group]) >= least]
+        assert got[i] == [(kind, start, end) for start, _, kind, end in sorted(want)]
+    assert len(got[300]) > 1000
