@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from courtline.operators.grouped import map_frames, map_groups
+from courtline.operators.grouped import map_frames
 
 # Python workers need not have this package installed: its functions travel by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -332,34 +332,33 @@ BACKTEST_SCHEMA = ("season bigint, player_id string, model string, origins int,
                    "rmse double, coverage double")
 
 
-def _backtest_job(order, holdout, level, min_train):
-    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
-        season, player = key
-        y = pdf.sort_values(["round_no", "game_id"])["value"].dropna().to_numpy(float)
-        cols = ["season", "player_id", "model", "origins", "unusable", "mae", "rmse", "coverage"]
-        first = max(min_train, len(y) - holdout)
-        if first >= len(y):
-            return pd.DataFrame(columns=cols)
-        rows = []
+def _backtest_job(order, holdout, level, min_train) -> Callable[[pd.DataFrame, np.ndarray], pd.DataFrame]:
+    def run(pdf: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
+        value, starts, sizes = _present(pdf, bounds)
+        keys = pdf[["season", "player_id"]].iloc[bounds[:-1]].reset_index(drop=True)
+        # Every origin is a series of its own: the games before it.
+        origins = np.maximum(sizes - np.maximum(min_train, sizes - holdout), 0)
+        owner = np.repeat(np.arange(len(keys)), origins)
+        known = sizes[owner] - 1 - (np.arange(len(owner)) - np.repeat(np.cumsum(origins) - origins, origins))
+        parts = []
         for model in ("fixed", "auto"):
-            errors, inside, unusable = [], [], 0
-            for t in range(first, len(y)):
-                try:
-                    fit = search_order(y[:t]) if model == "auto" else fit_stable(y[:t], order)
-                except (np.linalg.LinAlgError, ValueError, FloatingPointError):
-                    fit = None
-                if fit is None or fit["status"] != "ok":
-                    unusable += 1
-                    continue
-                mean, lo, hi = forecast(fit, 1, level)
-                errors.append(y[t] - float(mean[0]))
-                inside.append(float(lo[0]) <= y[t] <= float(hi[0]))
-            err = np.asarray(errors)
-            rows.append([season, player, model, len(y) - first, unusable,
-                         float(np.abs(err).mean()) if len(err) else None,
-                         float(np.sqrt((err ** 2).mean())) if len(err) else None,
-                         float(np.mean(inside)) if inside else None])
-        return pd.DataFrame(rows, columns=cols)
+            error, inside = np.full(len(owner), np.nan), np.full(len(owner), np.nan)
+            for n, series in _by_length(known, min_train):
+                y = value[starts[owner[series], None] + np.arange(n + 1)]
+                for rows, fit in search_many(y[:, :n]) if model == "auto" else fit_stable_many(y[:, :n], order):
+                    rows, fit = rows[fit["stable"]], _rows_of(fit, fit["stable"])
+                    mean, low, high = forecast(fit, 1, level)
+                    actual = y[rows, n]
+                    error[series[rows]] = actual - mean[:, 0]
+                    inside[series[rows]] = (low[:, 0] <= actual) & (actual <= high[:, 0])
+            each = pd.DataFrame({"mae": np.abs(error), "rmse": error**2, "coverage": inside}).groupby(owner)
+            out = each.mean()
+            out["rmse"] = np.sqrt(out["rmse"])
+            out.insert(0, "unusable", origins[out.index] - each["mae"].count())
+            out.insert(0, "origins", origins[out.index])
+            out.insert(0, "model", model)
+            parts.append(keys.join(out, how="inner"))
+        return pd.concat(parts, ignore_index=True)
 
     return run
 
@@ -375,5 +374,5 @@ def backtest_series(series: DataFrame, value: str = "pts", order=(2, 1, 2), hold
     and invertible are counted as ``unusable`` and left out of the errors.
     """
     x = series.select("season", "player_id", "round_no", "game_id", series[value].cast("double").alias("value"))
-    return map_groups(x, ["season", "player_id"], ["round_no", "game_id"],
+    return map_frames(x, ["season", "player_id"], ["round_no", "game_id"],
                       _backtest_job(order, holdout, level, min_train), BACKTEST_SCHEMA)

@@ -33,3 +33,9 @@ def test_stacked_forecasts_equal_those_of_single_series():
         fit = fc.search_order(pdf["value"][pdf["season"] == season].to_numpy())
         assert (fit["p"], fit["d"], fit["q"]) == tuple(rows[["p", "d", "q"]].iloc[0])
         assert np.allclose(rows[["forecast", "lower", "upper"]].to_numpy(float).T, fc.forecast(fit, 5, 0.95))
+
+
+def test_backtest_fits_all_origins_of_a_length_at_once(monkeypatch):
+    seen = _calls(monkeypatch, fc, "fit_many")
+    out = fc._backtest_job((2, 1, 2), 5, 0.9, 10)(*_frame(200, 20, ["value"]))
+    assert len(out) == 400 and set(out["origins"]) == {5} and len(seen) < 500
