@@ -39,3 +39,9 @@ def test_backtest_fits_all_origins_of_a_length_at_once(monkeypatch):
     seen = _calls(monkeypatch, fc, "fit_many")
     out = fc._backtest_job((2, 1, 2), 5, 0.9, 10)(*_frame(200, 20, ["value"]))
     assert len(out) == 400 and set(out["origins"]) == {5} and len(seen) < 500
+
+
+def test_forecasts_of_a_fixed_order_fit_all_series_at_once(monkeypatch):
+    seen = _calls(monkeypatch, fc, "fit_many")
+    out = fc._series_job((2, 1, 2), False, 15, 0.9, 10)(*_frame(300, 20, ["value"]))
+    assert len(out) == 300 * 15 and len(seen) <= 4
