@@ -96,6 +96,16 @@ def test_duplicate_count(spark):
     assert (r["row_count"], r["repeated"], r["keys_repeated"]) == (7, 3, 4)
 
 
+def test_duplicate_count_shuffles_no_wide_rows(spark):
+    """Made-up rows of one key that differ in where a null stands; only the key and a digest are shuffled."""
+    rows = spark.createDataFrame([(1, "A", "p", None, 5), (1, "A", "p", 5, None), (1, "A", "p", 5, None)],
+                                 "game_id long, team string, player_id string, pts long, reb long")
+    assert tuple(duplicate_count(rows).first()) == (3, 1, 2)
+    plan = duplicate_count(rows)._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffled and not any("pts" in line or "reb" in line for line in shuffled)
+
+
 def test_duplicate_count_empty(spark):
     r = duplicate_count(spark.createDataFrame([], SCHEMA)).first()
     assert (r["row_count"], r["repeated"], r["keys_repeated"]) == (0, 0, 0)
