@@ -56,6 +56,14 @@ def test_correlations_match_pairwise_complete_pearson(spark):
                     assert r["stars"] == stars
 
 
+def test_correlations_keep_no_table_of_all_pairs(spark):
+    """Series are gathered one by one: no aggregation has a column pair among its keys."""
+    df = spark.createDataFrame(_built_series(), "season long, player_id string, a double, b double, c double")
+    plan = feature_correlations(df, COLUMNS)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate(keys=[season" in plan
+    assert not any("Aggregate(keys=" in line and " x#" in line for line in plan.splitlines())
+
+
 def test_array_tails_equal_the_scalar_ones():
     rng = np.random.default_rng(3)
     t = np.concatenate([rng.normal(0, 3, 500), [0.0, np.inf, -np.inf, np.nan, 40.0]])
