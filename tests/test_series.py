@@ -101,6 +101,19 @@ def test_ewma_of_a_long_series_with_a_long_gap(spark):
     assert None not in got and np.allclose(got, want, rtol=1e-9)
 
 
+def test_ewma_gathers_no_games_of_a_season(spark):
+    """Running sums serve a season; games are gathered only in far longer series, with the same results."""
+    n = 900
+    vals = [None if 380 <= i < 440 or i % 7 == 3 else float((i * 37) % 23) for i in range(n)]
+    df = s.game_number(spark.createDataFrame([(2024, "L", i + 1, i, v) for i, v in enumerate(vals)],
+                                             "season long, player_id string, round_no long, game_id long, x double"))
+    for span in (1.2, 3, 5, 50):
+        got = [r["e"] for r in df.select("round_no", s.ewma("x", span).alias("e")).orderBy("round_no").collect()]
+        assert np.allclose(got, pd.Series(vals, dtype=float).ewm(span=span, adjust=True).mean(), rtol=1e-9)
+    plan = df.select(s.ewma("x", 3))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("collect_list(") == plan.count("collect_list(CASE WHEN") > 0
+
+
 def test_trend_slope_and_zscore(spark):
     df = _frame(spark).select("season", "player_id", "round_no", s.trend_slope("x", 5).alias("slope"),
                               s.zscore("x").alias("z"))
