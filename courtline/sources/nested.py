@@ -52,11 +52,12 @@ def flat_games(parsed: DataFrame) -> DataFrame:
 def land_nested_feed(records: DataFrame, path: str, column: str = "record") -> dict[str, str]:
     """Writes ``boxscores``, ``games`` and ``quarantine`` under ``path``; gives the folder of each.
 
-    The records are parsed once, into ``parsed``, from which the flat tables are made.
+    The records are parsed once, into ``parsed``, from which the flat tables are made. Only
+    broken records keep their text there.
     """
     spark = records.sparkSession
     folders = {name: os.path.join(path, name) for name in ("parsed", "boxscores", "games", "quarantine")}
-    parse_records(records, column).write.parquet(folders["parsed"])
+    parse_records(records, column).withColumn("record", F.when(F.col("game").isNull(), F.col("record"))).write.parquet(folders["parsed"])
     parsed = spark.read.parquet(folders["parsed"])
     good = parsed.where("game is not null")
     flat_boxscores(good).write.parquet(folders["boxscores"])

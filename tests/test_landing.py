@@ -26,6 +26,7 @@ def test_broken_records_are_kept_apart(spark, tmp_path):
     got = sorted((r.game_id, r.team, r.player, r.pts or -1, r.ingested_at.microsecond) for r in rows.collect())
     assert got == [(g, "AAA", LINE["player"], pts, 123456) for g in (1, 2) for pts in (-1, 7)]
     assert [(r.game_id, r.status) for r in spark.read.parquet(folders["games"]).collect()] == [(1, "final")]
+    assert spark.read.parquet(folders["parsed"]).where("game is not null and record is not null").count() == 0
     assert sorted(str(r.record) for r in spark.read.parquet(folders["quarantine"]).collect()) == sorted(map(str, broken))
 
 
