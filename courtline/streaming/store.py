@@ -63,7 +63,7 @@ class BoxscoreStore:
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> None:
         part = f"part={number:09d}.{kind}.{uuid.uuid4().hex}"
-        rows.hint("rebalance", "season").write.partitionBy("season").parquet(f"{self.path}/{part}")
+        rows.write.partitionBy("season").parquet(f"{self.path}/{part}")
         self._written.update(self._found(f"{part}/season=*"))
 
     def _newest(self) -> int:
@@ -92,7 +92,9 @@ class BoxscoreStore:
         changed = [folder for f in live.values() if len(f) > 1 or ".merged." not in f[0] for folder in f]
         if changed:
             number = max(int(f.removeprefix("part=").split(".")[0]) for f in changed)
-            self._write(latest_delivery(self._read(changed).repartition("game_id")), number, "merged")
+            # Ranges of games keep a game in one task, as the latest delivery needs, and mostly lie
+            # in one season each, so the rows are written from where they are and files stay few.
+            self._write(latest_delivery(self._read(changed).repartitionByRange("game_id")), number, "merged")
 
     def superseded(self) -> list[str]:
         """Season folders that no new reader opens any more."""
