@@ -5,6 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from courtline.plans import publish
 from courtline.sources import log_export, nested
 
 LINE = {"season": 2024, "player_id": "P1", "player": " ÑÚÑEZ,  J ", "pts": 7, "ingested_at": "2024-10-01T10:00:00.123456"}
@@ -51,3 +52,12 @@ def test_an_export_without_lines(spark, tmp_path):
     (tmp_path / "empty.csv").write_text("")
     assert log_export.read_log_export(spark, str(tmp_path / "empty.csv")).count() == 0
     assert log_export.numbered_lines(spark, str(tmp_path / "empty.csv")).agg(F.count("*")).first()[0] == 0
+
+
+def test_season_tables_share_the_latest_deliveries(spark, data_root, tmp_path, monkeypatch):
+    """No table but the clean box scores shuffles the feed again."""
+    plans, write = [], publish.write_by_season
+    monkeypatch.setattr(publish, "write_by_season", lambda rows, *a: (
+        plans.append(rows._jdf.queryExecution().withCachedData().toString()), write(rows, *a)))
+    assert publish.publish_season_tables(spark, str(data_root / "sf0.001"), str(tmp_path)).count() > 0
+    assert len(plans) == len(publish.TABLES) and all("InMemoryRelation" in plan for plan in plans)
