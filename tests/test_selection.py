@@ -37,3 +37,28 @@ def test_normality_of_more_than_five_thousand_values():
     w, p = shapiro_wilk(rng.normal(size=6000))
     assert w > 0.999 and p > 0.01
     assert shapiro_wilk(rng.exponential(size=6000))[1] < 1e-6
+
+
+def test_stacking_numbers_its_folds_once(spark, monkeypatch):
+    rows = spark.createDataFrame([(1, f"p{i % 4}", i // 4 + 1, float(i % 7), float(i % 5)) for i in range(48)],
+                                 "season long, player_id string, pos long, a double, y double")
+    plans = []
+
+    def bases(part, columns, alpha):
+        plans.append(part._jdf.queryExecution().toString())
+        return PipelineModel(stages=[ml.linear_stage(0.0, [1.0], columns, name) for name in training.STACK_BASES])
+
+    monkeypatch.setattr(training, "_stacked_bases", bases)
+    assert training.stacked_model(rows, ["a"]).transform(rows).where("prediction is not null").count() == 48
+    assert len(plans) == 4 and not any("Window" in plan for plan in plans)
+
+
+def test_the_kernel_model_is_ranked_beside_the_others(spark, sf_small, monkeypatch):
+    # The slow tree models are stood in for by a constant.
+    constant = PipelineModel(stages=[ml.linear_stage(5.0, [0.0], ["gs_prior_mean"])])
+    scaled = PipelineModel(stages=[ml.linear_stage(5.0, [0.0], ["gs_prior_mean__z"])])
+    monkeypatch.setattr(ml, "fit_boosted", lambda *args, **more: constant)
+    monkeypatch.setattr(training, "_forest", lambda *args: constant)
+    monkeypatch.setattr(training, "stacked_model", lambda *args: scaled)
+    rmse = {r["model"]: r["test_rmse"] for r in training.train_select_model(spark, sf_small).collect()}
+    assert len(rmse) == 10 and rmse["kernel"] < rmse["boosted"] == rmse["stack"]
