refresh_boxscores_stream: read the batch log and the form versions fewer times

Symptom: Refreshing the form read 46.3 million rows for a feed of 3.4 million, in 55 stages.
Evidence: After each batch was logged, a job read it back only to learn which season folders it had touched, and the current form read all versions twice, once to find the newest and once for its rows.
Fix: The write of the log reports the folders it touches. The current form ranks the versions of each player-season in one reading, with the same rows as before.
Effect: at 1 GB of input CPU 3402 -> 1934 s, shuffle 3.08 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 8.61 -> 8.57 GB, longest task 34 -> 16 s, peak JVM execution memory of a task 420 -> 420 MB; at 6 GB of input CPU 10754 -> 7281 s, shuffle 18.51 -> 18.19 GB, spill 13.62 -> 13.90 GB, read 48.90 -> 48.72 GB, longest task 76 -> 45 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1929 -> 1654 s, shuffle 3.08 -> 3.03 GB, spill 0.00 -> 0.00 GB, read 8.57 -> 8.52 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -26,7 +26,7 @@ import os
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -63,13 +63,16 @@ class FormRefresher:
         bucket = F.pmod(F.xxhash64("player_id"), F.lit(BUCKETS)).cast("int")
         rows = batch.withColumn("bucket", bucket)
         log_dir = os.path.join(self.log_path, f"batch={batch_id}")
-        rows.write.mode("overwrite").partitionBy("season", "bucket").parquet(log_dir)
+        seen = Observation()
+        observed = rows.observe(seen, F.collect_set(F.struct("season", "bucket")).alias("parts"))
+        observed.write.mode("overwrite").partitionBy("season", "bucket").parquet(log_dir)
+        parts = seen.get["parts"]
+        if not parts:  # a batch without rows changes nothing
+            return
         logged = StructType([*rows.schema.fields, StructField("batch", LongType())])
         log = spark.read.schema(logged).parquet(self.log_path)
+        # Told apart by bucket too, they are gathered in tasks of their own and take no memory from the join's.
         touched = log.where(F.col("batch") == batch_id).select(*SERIES, "bucket").distinct()
-        parts = touched.select("season", "bucket").distinct().collect()
-        if not parts:  # a batch without rows changes nothing
-            return
         buckets: dict = {}
         for r in parts:
             buckets.setdefault(r["season"], []).append(r["bucket"])
@@ -97,7 +100,8 @@ def refresh_form(spark: SparkSession, landing: str, schema: StructType, log_path
 
 def current_form(spark: SparkSession, form_path: str) -> DataFrame:
     """The newest version of every player-season's form rows."""
-    versions = spark.read.schema(FORM_SCHEMA).parquet(form_path)
-    newest = versions.groupBy(*SERIES).agg(F.max("version").alias("version"))
-    return versions.join(newest, [*SERIES, "version"], "left_semi").select(*FORM_COLUMNS)
+    versions = spark.read.schema(FORM_SCHEMA).parquet(form_path).dropna(subset=SERIES)
+    newest_first = Window.partitionBy(*SERIES).orderBy(F.desc("version"))
+    ranked = versions.repartition(*SERIES).withColumn("_age", F.rank().over(newest_first))
+    return ranked.where("_age = 1").select(*FORM_COLUMNS)
 
