@@ -49,6 +49,14 @@ def flat_games(parsed: DataFrame) -> DataFrame:
     return parsed.select("game.game_id", F.inline("game.versions"))
 
 
+def broken_records(parsed: DataFrame) -> DataFrame:
+    """The full text of each record that gave no game.
+
+    A parsed game always has its id, so the id alone tells, and no other part of the games is read.
+    """
+    return parsed.where("game.game_id is null").select("record")
+
+
 def land_nested_feed(records: DataFrame, path: str, column: str = "record") -> dict[str, str]:
     """Writes ``boxscores``, ``games`` and ``quarantine`` under ``path``; gives the folder of each.
 
@@ -62,5 +70,5 @@ def land_nested_feed(records: DataFrame, path: str, column: str = "record") -> d
     good = parsed.where("game is not null")
     flat_boxscores(good).write.parquet(folders["boxscores"])
     flat_games(good).write.parquet(folders["games"])
-    parsed.where("game is null").select("record").write.parquet(folders["quarantine"])
+    broken_records(parsed).write.parquet(folders["quarantine"])
     return folders

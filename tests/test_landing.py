@@ -29,6 +29,8 @@ def test_broken_records_are_kept_apart(spark, tmp_path):
     assert [(r.game_id, r.status) for r in spark.read.parquet(folders["games"]).collect()] == [(1, "final")]
     assert spark.read.parquet(folders["parsed"]).where("game is not null and record is not null").count() == 0
     assert sorted(str(r.record) for r in spark.read.parquet(folders["quarantine"]).collect()) == sorted(map(str, broken))
+    scan = nested.broken_records(spark.read.parquet(folders["parsed"]))._jdf.queryExecution().executedPlan().toString().partition("ReadSchema: ")[2]
+    assert "game_id" in scan and "sides" not in scan and "versions" not in scan
 
 
 @pytest.mark.parametrize("block", ["64", "1000", "128m"])
