@@ -92,9 +92,9 @@ class BoxscoreStore:
         changed = [folder for f in live.values() if len(f) > 1 or ".merged." not in f[0] for folder in f]
         if changed:
             number = max(int(f.removeprefix("part=").split(".")[0]) for f in changed)
-            # Ranges of games keep a game in one task, as the latest delivery needs, and mostly lie
-            # in one season each, so the rows are written from where they are and files stay few.
-            self._write(latest_delivery(self._read(changed).repartitionByRange("game_id")), number, "merged")
+            # A game's rows meet in one task, as the latest delivery needs, and are written from there.
+            # Ranges of games would have to be found first, by reading all these rows once more.
+            self._write(latest_delivery(self._read(changed).repartition("game_id")), number, "merged")
 
     def superseded(self) -> list[str]:
         """Season folders that no new reader opens any more."""

@@ -46,6 +46,22 @@ def test_late_and_repeated_deliveries_around_compactions(spark, raw, tmp_path):
     assert kept.count() == latest_delivery(raw).count()
 
 
+def test_a_compaction_reads_its_rows_once(spark, raw, tmp_path, monkeypatch):
+    """Rows without a player, a club or a time stay too, one for each key."""
+    odd = raw.limit(50).withColumn("player_id", F.lit(None).cast("string"))
+    odd = odd.union(odd.withColumn("team", F.lit(None).cast("string"))).union(odd.withColumn("ingested_at", F.lit(None).cast("timestamp_ntz")))
+    store = BoxscoreStore(spark, str(tmp_path / "store"), raw.schema)
+    for rows in (raw, odd, odd):
+        store.append(rows)
+    plans, write = [], store._write
+    monkeypatch.setattr(store, "_write", lambda rows, *a: (plans.append(rows._jdf.queryExecution().executedPlan().toString()), write(rows, *a)))
+    store.compact()
+    assert len(plans) == 1 and plans[0].count("Exchange ") == 1 and "rangepartitioning" not in plans[0]
+    facts = [*KEY, "season", "ingested_at"]
+    got, want = store.latest().select(*facts), latest_delivery(raw.union(odd)).select(*facts)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+
+
 def test_half_written_parts_are_not_read(spark, raw, tmp_path):
     store = BoxscoreStore(spark, str(tmp_path / "store"), raw.schema)
     store.append(raw)
